@@ -1,0 +1,25 @@
+"""Size checks that decide between a broadcast and a shuffle join."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension-like inputs (a lexicon, the tracked terms, a label list, a capped
+# vocabulary, split offsets) are broadcast only while they stay below this many
+# rows; above it the join falls back to a shuffle join planned by Catalyst/AQE.
+BROADCAST_ROW_LIMIT = 500_000
+
+
+def bounded_rows(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> int | None:
+    """Row count of ``df`` if it is at most ``limit``, else ``None``.
+
+    Only ``limit + 1`` rows are counted, so checking a large input is cheap.
+    """
+    n = df.limit(limit + 1).count()
+    return n if n <= limit else None
+
+
+def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when its row count is proven small, else ``df`` unchanged."""
+    return F.broadcast(df) if bounded_rows(df, limit) is not None else df

@@ -161,3 +161,15 @@ SELECT t.term, coalesce(per.posts, 0) AS posts, coalesce(per.positive, 0) AS pos
        coalesce(per.negative, 0) AS negative, per.mean_polarity, per.mean_subjectivity
 FROM ({_TERMS}) t LEFT JOIN per USING (term)
 """
+
+
+def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent terms over one normalised text per post, found approximately in
+    bounded memory: every term above 0.2% of all tokens, none below 0.1%."""
+    from tidings.functions.text import normalize_text, tokenize
+    from tidings.operators.features import remove_stop_words
+    from tidings.operators.topterms import approx_top_terms as top_terms
+
+    texts = post_texts(read_table(spark, data_dir, "posts")).where(F.col("text").isNotNull())
+    words = texts.select(remove_stop_words(tokenize(normalize_text("text"))).alias("words"))
+    return top_terms(words, "words")

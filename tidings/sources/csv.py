@@ -28,6 +28,12 @@ RATED_COLUMNS = ("target", "id", "date", "flag", "user", "text")
 # ASCII letters, digits, commas and spaces, so the token cannot be a value.
 NULL_TOKEN = "\\N"
 
+# Reading plain CSV: an unquoted empty field is null and a quoted empty field
+# ("") is the empty string.  Spark returns its nullValue for unquoted empty
+# fields, so nullValue is set to a character that text never holds rather than
+# to the empty string, which would also swallow quoted empty strings.
+_EMPTY_IS_DISTINCT = {"nullValue": "\u0000", "emptyValue": ""}
+
 CLEANED_CSV_OPTIONS = {
     "header": "true",
     "quoteAll": "true",
@@ -46,6 +52,7 @@ def read_csv_inferred(spark: SparkSession, path: str, names: tuple[str, ...], he
         .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .options(**_EMPTY_IS_DISTINCT)
         .csv(path)
     )
     return df.toDF(*names)
@@ -61,6 +68,7 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType = CORPUS_S
         .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .options(**_EMPTY_IS_DISTINCT)
         .csv(path)
     )
 

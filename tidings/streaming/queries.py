@@ -93,3 +93,29 @@ def stream_keyword_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = read_table(spark, data_dir, "watch_terms")
     jobs.drain(jobs.start_keyword_relay(posts, terms, root, f"{root}/checkpoints/relay"))
     return read_batches(spark, f"{root}/rows", "received_at timestamp, value string")
+
+
+# Reference SQL (DuckDB) of what the streams store, over the source tables.
+STREAM_KEYWORD_RELAY_SQL = """
+WITH t AS (SELECT regexp_replace(lower(term), '^#', '') AS word FROM watch_terms WHERE active),
+     p AS (SELECT received_at, id, id_str, coalesce(extended_tweet.full_text, text) AS chosen FROM posts)
+SELECT received_at, CAST(id AS VARCHAR) || ',' || id_str || replace(chosen, chr(10), ' ') || ' t_end ' AS value
+FROM p
+WHERE id_str IS NOT NULL AND chosen IS NOT NULL
+  AND EXISTS (SELECT 1 FROM t WHERE list_contains(regexp_extract_all(lower(p.chosen), '[a-z0-9_]+'), t.word))
+"""
+
+
+def _stream_lexicon_sql() -> str:
+    from tidings.plans.posts import lexicon_scores_sql
+
+    lines = """SELECT row_number() OVER () AS rid, split_part(value, ',', 1) AS id,
+                      substr(value, strpos(value, ',') + 1) AS text
+               FROM socket_lines WHERE strpos(value, ',') > 0"""
+    return f"""
+SELECT l.id, s.polarity, s.subjectivity
+FROM ({lines}) l JOIN ({lexicon_scores_sql(f"SELECT rid, text FROM ({lines})")}) s USING (rid)
+"""
+
+
+STREAM_LEXICON_SCORES_SQL = _stream_lexicon_sql()

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import (
     CountVectorizerModel,
     IndexToString,
@@ -61,24 +61,44 @@ def _words(df: DataFrame) -> DataFrame:
     return df.withColumn("_words", feat.remove_stop_words(tokenize(normalize_text("text"))))
 
 
+class FittedClassifier:
+    """A fitted classifier plus its training rows, kept in memory (spilling if
+    need be) so training metrics reuse the prepared features instead of
+    re-running the text pipeline.  Call ``release`` when done with ``scored``."""
+
+    def __init__(self, model: PipelineModel, training: DataFrame, labels: list[str]):
+        self.model = model
+        self.training = training
+        self.labels = labels
+
+    def scored(self) -> DataFrame:
+        """The training rows with ``prediction`` (and ``predicted_label`` for
+        string labels), scored by the fitted classifier stages."""
+        tail = [s for s in self.model.stages if isinstance(s, (LogisticRegressionModel, IndexToString))]
+        return PipelineModel(tail).transform(self.training)
+
+    def release(self) -> None:
+        self.training.unpersist()
+
+
 def fit_text_classifier(
     corpus: DataFrame,
     label_col: str,
     string_labels: bool = True,
+    keep: tuple[str, ...] = (),
     vocab_size: int = feat.DEFAULT_VOCAB_SIZE,
     max_iter: int = 100,
     tol: float = 1e-6,
     reg_param: float = 0.0,
     elastic_net_param: float = 0.0,
-) -> tuple[PipelineModel, DataFrame]:
+) -> FittedClassifier:
     """Fit the classifier on ``corpus`` (columns ``text`` and ``label_col``).
 
     With ``string_labels`` the label is indexed by falling frequency and
     predictions are mapped back to label strings; otherwise the numeric label
     is the class index itself.  Defaults are unregularised, standardised, with
-    intercept, at most 100 iterations and tolerance 1e-6.
-
-    Returns the fitted model and the training rows it scored.
+    intercept, at most 100 iterations and tolerance 1e-6.  ``keep`` names
+    corpus columns to carry along with the training rows.
     """
     words = _words(corpus)
     vocabulary = [r.term for r in feat.fit_vocabulary(words, "_words", vocab_size).orderBy("term_index").collect()]
@@ -96,30 +116,27 @@ def fit_text_classifier(
     if not string_labels:
         prepared = prepared.withColumn(LABEL_INDEX_COL, F.col(label_col).cast("double"))
 
-    training = prepared.select("attributes", LABEL_INDEX_COL).persist(StorageLevel.MEMORY_AND_DISK)
+    # The fit passes over the features once per iteration.
+    training = prepared.select(*keep, label_col, "attributes", LABEL_INDEX_COL).persist(StorageLevel.MEMORY_AND_DISK)
+    lr = LogisticRegression(
+        featuresCol="attributes",
+        labelCol=LABEL_INDEX_COL,
+        maxIter=max_iter,
+        tol=tol,
+        regParam=reg_param,
+        elasticNetParam=elastic_net_param,
+        standardization=True,
+        fitIntercept=True,
+    )
     try:
-        lr = LogisticRegression(
-            featuresCol="attributes",
-            labelCol=LABEL_INDEX_COL,
-            maxIter=max_iter,
-            tol=tol,
-            regParam=reg_param,
-            elasticNetParam=elastic_net_param,
-            standardization=True,
-            fitIntercept=True,
-        )
         lr_model = lr.fit(training)
-    finally:
+    except Exception:
         training.unpersist()
-
+        raise
     stages.append(lr_model)
     if string_labels:
         stages.append(IndexToString(inputCol="prediction", outputCol=PREDICTED_LABEL_COL, labels=labels))
-    model = PipelineModel(stages)
-    scored = model.transform(corpus)
-    if not string_labels:
-        scored = scored.withColumn(LABEL_INDEX_COL, F.col(label_col).cast("double"))
-    return model, scored
+    return FittedClassifier(PipelineModel(stages), training, labels)
 
 
 def model_labels(model: PipelineModel) -> list[str]:

@@ -1,4 +1,5 @@
-"""Size checks that decide between a broadcast and a shuffle join."""
+"""Size checks that decide between a broadcast and a shuffle join, and a
+guard against under-parallelised scans."""
 
 from __future__ import annotations
 
@@ -23,3 +24,16 @@ def bounded_rows(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> int | None:
 def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``broadcast(df)`` when its row count is proven small, else ``df`` unchanged."""
     return F.broadcast(df) if bounded_rows(df, limit) is not None else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over every task slot when its source yields fewer
+    partitions than the cluster has slots.
+
+    A small table stored as one Parquet row group scans as one partition, which
+    would run CPU-heavy text work or an iterative model fit on one core.  Large
+    inputs already scan as many partitions and pass through unchanged, so this
+    adds a shuffle only where the input is small.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidings import models
 from tidings.functions.dates import parse_pdt_date
 from tidings.operators.profile import missing_value_profile
-from tidings.session import model_dir
+from tidings.session import model_dir, new_run_dir
 from tidings.sources.tables import read_table
 
 MODEL_NAME = "rated-model"
@@ -22,12 +22,18 @@ MODEL_NAME = "rated-model"
 def train_rated_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the rated-corpus classifier on every row (dates parsed, nothing
     dropped), save it, and return ``id, target, date, prediction`` for the
-    training rows."""
+    training rows (stored next to the model, so the result does not depend
+    on cached training data)."""
     rated = read_table(spark, data_dir, "rated_posts")
     print("missing values per column of rated_posts:")
     for r in missing_value_profile(rated).collect():
         print(f"  {r.column}: {r.missing}")
     rows = rated.select("id", "target", parse_pdt_date("date").alias("date"), "text")
-    model, scored = models.fit_text_classifier(rows, "target", string_labels=False)
-    model.write().overwrite().save(model_dir(spark, MODEL_NAME, data_dir))
-    return scored.select("id", "target", "date", "prediction")
+    fitted = models.fit_text_classifier(rows, "target", string_labels=False, keep=("id", "date"))
+    out = new_run_dir(spark, "rated-predictions")
+    try:
+        fitted.model.write().overwrite().save(model_dir(spark, MODEL_NAME, data_dir))
+        fitted.scored().select("id", "target", "date", "prediction").write.parquet(out)
+    finally:
+        fitted.release()
+    return spark.read.parquet(out)

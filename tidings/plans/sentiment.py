@@ -40,19 +40,18 @@ def train_and_save(spark: SparkSession, data_dir: str, model_path: str, overwrit
     for r in missing_value_profile(raw).collect():
         print(f"  {r.column}: {r.missing}")
     corpus = complete_corpus(raw)
-    model, scored = models.fit_text_classifier(corpus, "str_target")
-    writer = model.write()
-    (writer.overwrite() if overwrite else writer).save(model_path)
-
-    confusion = metrics.confusion_counts(scored, "str_target", models.PREDICTED_LABEL_COL)
-    labels = spark.createDataFrame([(x,) for x in models.model_labels(model)], "label string")
-    summary = metrics.weighted_summary(metrics.per_class_metrics(confusion, labels))
-    return summary.select(
-        F.col("rows").alias("rows_used"),
-        F.lit(len(models.model_labels(model))).cast("int").alias("classes"),
-        "accuracy",
-        "weighted_precision",
-        "weighted_recall",
+    fitted = models.fit_text_classifier(corpus, "str_target")
+    try:
+        writer = fitted.model.write()
+        (writer.overwrite() if overwrite else writer).save(model_path)
+        confusion = metrics.confusion_counts(fitted.scored(), "str_target", models.PREDICTED_LABEL_COL)
+        labels = spark.createDataFrame([(x,) for x in fitted.labels], "label string")
+        summary = metrics.weighted_summary(metrics.per_class_metrics(confusion, labels)).first()
+    finally:
+        fitted.release()
+    return spark.createDataFrame(
+        [(summary.rows, len(fitted.labels), summary.accuracy, summary.weighted_precision, summary.weighted_recall)],
+        "rows_used bigint, classes int, accuracy double, weighted_precision double, weighted_recall double",
     )
 
 
@@ -60,7 +59,7 @@ def sentiment_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The saved sentiment model for ``data_dir``, training it if absent."""
     path = model_dir(spark, MODEL_NAME, data_dir)
     if not path_exists(spark, path):
-        train_and_save(spark, data_dir, path).collect()
+        train_and_save(spark, data_dir, path)
     return PipelineModel.load(path)
 
 
@@ -68,11 +67,7 @@ def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the sentiment model, save it over any earlier one, and report
     ``rows_used, classes, accuracy, weighted_precision, weighted_recall``
     measured on the training rows."""
-    path = model_dir(spark, MODEL_NAME, data_dir)
-    rows = train_and_save(spark, data_dir, path).collect()
-    return spark.createDataFrame(
-        rows, "rows_used bigint, classes int, accuracy double, weighted_precision double, weighted_recall double"
-    )
+    return train_and_save(spark, data_dir, model_dir(spark, MODEL_NAME, data_dir))
 
 
 def _holdout_scored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PipelineModel]:

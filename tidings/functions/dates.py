@@ -22,3 +22,15 @@ def parse_pdt_date(c: Column | str) -> Column:
     year = F.regexp_extract(col, _PDT_SHAPE, 2)
     stamp = F.try_to_timestamp(F.concat_ws(" ", month_day_time, year), F.lit("MMM d HH:mm:ss yyyy"))
     return F.when(col.rlike(_PDT_SHAPE), F.to_date(stamp))
+
+
+# Shape of the feed's creation time, e.g. ``Mon Mar 02 00:06:58 +0000 2026``.
+_FEED_TIME_SHAPE = r"^[A-Z][a-z]{2} ([A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4})$"
+
+
+def parse_feed_time(c: Column | str) -> Column:
+    """The instant of a feed ``created_at`` string (``Www Mmm dd HH:MM:SS +zzzz yyyy``);
+    null when the text has another shape or names an impossible time."""
+    col = F.col(c) if isinstance(c, str) else c
+    body = F.regexp_extract(col, _FEED_TIME_SHAPE, 1)
+    return F.when(col.rlike(_FEED_TIME_SHAPE), F.try_to_timestamp(body, F.lit("MMM dd HH:mm:ss Z yyyy")))

@@ -129,3 +129,24 @@ def test_fan_out_equals_captured_scoring(spark, sf001):
     b = Q.score_captured_stream(spark, sf001)
     key = lambda df: Counter((r.id, r.text, r.predicted_label, tuple(round(p, 9) for p in r.probability)) for r in df.collect())
     assert key(a) == key(b)
+
+
+def test_text_line_source_and_bounded_run(spark):
+    from tidings.streaming.sources import text_lines
+
+    work = tempfile.mkdtemp(prefix="text-src-")
+    os.makedirs(f"{work}/in")
+    # Made-up relayed lines.
+    with open(f"{work}/in/a.txt", "w") as f:
+        f.write("1,1Hello @bob: http://x.example/y #Fun RT\n2,2second, line\nno comma here\n")
+    q = jobs.start_clean_to_csv(text_lines(spark, f"{work}/in"), f"{work}/out", f"{work}/ck", trigger="1 second")
+    q.processAllAvailable()
+    jobs.run_for(0.5, q)
+    assert not q.isActive
+    got = sorted((r.id, r.text) for r in read_cleaned_csv(spark, f"{work}/out").collect())
+    assert got == [("1", "1Hello Fun "), ("2", "2second, line"), ("no comma here", None)]
+
+
+def test_binary_lines_are_decoded(spark):
+    df = spark.createDataFrame([(bytearray("5,café ok".encode("utf-8")),)], "value binary")
+    assert relay_lines.clean_lines(df).first().text == "caf ok"

@@ -22,6 +22,12 @@ def _col(c: ColumnOrName) -> Column:
 # --- relay-line cleaning steps, in the order the stream cleaner applies them
 
 
+def decode_utf8(c: ColumnOrName) -> Column:
+    """Bytes as UTF-8 text (for binary sources such as message queues); a
+    string column passes through unchanged."""
+    return F.decode(_col(c), "UTF-8")
+
+
 def flatten_newlines(c: ColumnOrName) -> Column:
     """A line feed followed by a carriage return becomes one space, then each
     remaining LF or CR becomes one space (so CR-LF gives two spaces)."""
@@ -127,12 +133,12 @@ def tokenize(c: ColumnOrName) -> Column:
 
     ``' bob'`` gives ``['', 'bob']``; ``''`` gives ``['']``; ``' '`` gives ``[]``.
     """
-    lowered = F.lower(_col(c))
+    col = _col(c)
     # Trailing whitespace only yields trailing empty pieces, so remove it first;
     # a non-empty all-blank text has no pieces left at all.
-    right_trimmed = F.regexp_replace(lowered, F.lit(r"\s+$"), F.lit(""))
+    right_trimmed = F.regexp_replace(F.lower(col), F.lit(r"\s+$"), F.lit(""))
     pieces = F.split(right_trimmed, r"\s", -1)
-    return F.when((F.length(lowered) > 0) & (F.length(right_trimmed) == 0), F.array().cast("array<string>")).otherwise(pieces)
+    return F.when((col != "") & (right_trimmed == ""), F.array().cast("array<string>")).otherwise(pieces)
 
 
 # --- word extraction for keyword matching and lexicon scoring

@@ -85,7 +85,8 @@ def _scores_by_map(df, text, scores, polarity, subjectivity):
                             F.array(*[F.lit(float(r.polarity)) for r in rows]).cast("array<double>"))
     subj = F.map_from_arrays(F.array(*[F.lit(w) for w in words]).cast("array<string>"),
                              F.array(*[F.lit(float(r.subjectivity)) for r in rows]).cast("array<double>"))
-    staged = df.withColumn("_pairs", _word_pairs(lexicon_words(text)))
+    # Words are a column of their own so the regex runs once per row.
+    staged = df.withColumn("_words", lexicon_words(text)).withColumn("_pairs", _word_pairs(F.col("_words"))).drop("_words")
     contributions = F.transform(
         "_pairs",
         lambda x: F.struct(
@@ -101,7 +102,8 @@ def _scores_by_join(df, text, scores, polarity, subjectivity):
     """Large lexicons: explode words, shuffle-join the lexicon on the word (AQE
     splits hot words), and average back per row."""
     keyed = df.withColumn("_row", F.monotonically_increasing_id())
-    occ = keyed.select("_row", F.explode_outer(_word_pairs(lexicon_words(text))).alias("x")).where(F.col("x").isNotNull())
+    words = keyed.select("_row", lexicon_words(text).alias("_words"))
+    occ = words.select("_row", F.explode_outer(_word_pairs(F.col("_words"))).alias("x")).where(F.col("x").isNotNull())
     occ = occ.select("_row", F.col("x.w").alias("word"), _negated(F.col("x.prev")).alias("neg"))
     hits = occ.join(scores, "word").select(
         "_row",

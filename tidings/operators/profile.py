@@ -32,3 +32,9 @@ def missing_value_profile(df: DataFrame) -> DataFrame:
 def drop_incomplete_rows(df: DataFrame) -> DataFrame:
     """Rows with no null (nor floating-point NaN) in any column; empty strings stay."""
     return df.na.drop(how="any")
+
+
+def preview(df: DataFrame, key: str, n: int = 20) -> DataFrame:
+    """The first ``n`` rows by ``key``: a repeatable look at a table (a top-n
+    merged from per-task top-n lists, never a full sort)."""
+    return df.orderBy(key).limit(n)

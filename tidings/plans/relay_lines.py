@@ -12,6 +12,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from tidings.functions import text as T
 from tidings.sources.tables import read_table
@@ -20,7 +22,10 @@ from tidings.sources.tables import read_table
 def clean_lines(lines: DataFrame, column: str = "value") -> DataFrame:
     """``value`` cleaned by the stream cleaner, plus ``id`` and ``text`` split at
     its first comma.  Works on batch and streaming DataFrames alike."""
-    cleaned = lines.select(T.clean_line(column).alias("value"))
+    source = F.col(column)
+    if isinstance(lines.schema[column].dataType, BinaryType):
+        source = T.decode_utf8(source)
+    cleaned = lines.select(T.clean_line(source).alias("value"))
     return cleaned.select("value", T.line_id("value").alias("id"), T.line_text("value").alias("text"))
 
 

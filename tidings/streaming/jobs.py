@@ -42,6 +42,16 @@ def drain(*queries: StreamingQuery) -> None:
             raise RuntimeError(f"streaming query {q.name} failed: {err}")
 
 
+def run_for(seconds: float, *queries: StreamingQuery) -> None:
+    """Let the queries run for up to ``seconds``, then stop every one of them."""
+    try:
+        if queries:
+            queries[0].awaitTermination(seconds)
+    finally:
+        for q in queries:
+            q.stop()
+
+
 def _with_trigger(writer, trigger: str | None):
     """A processing-time trigger, or ``None`` to drain what is available and stop."""
     return writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)

@@ -36,3 +36,18 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(data_dir)
+
+
+def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Text lines from a TCP socket, one row per line (column ``value``).
+
+    A socket cannot replay data, so a restart may lose lines; prefer a file or
+    message-queue source where exactly-once output matters.
+    """
+    return spark.readStream.format("socket").option("host", host).option("port", port).load()
+
+
+def text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text lines of the files arriving in ``path`` (column ``value``): the
+    replayable counterpart of ``socket_lines``."""
+    return spark.readStream.option("lineSep", "\n").text(path)

@@ -93,17 +93,22 @@ def distinct_term_counts(words: Column | str) -> Column:
     return F.aggregate(F.array_sort(col), start, step, close)
 
 
-def term_counts(words_df: DataFrame, key_cols: list[str], words_col: str, vocabulary: DataFrame) -> DataFrame:
+def term_counts(
+    words_df: DataFrame, key_cols: list[str], words_col: str, vocabulary: DataFrame, capped: bool = True
+) -> DataFrame:
     """One row per input row and distinct vocabulary term among its words:
     ``*key_cols, term, term_index, count`` (raw counts, no weighting).
 
-    Counting happens inside each row (no shuffle); the vocabulary, capped in
-    size, is broadcast when small enough, otherwise joined by a shuffle.
+    Counting happens inside each row (no shuffle).  A vocabulary built by
+    ``fit_vocabulary`` holds at most its cap of terms, a bound known before it
+    is computed, so it is broadcast without a separate counting pass; other
+    vocabularies are broadcast only after a size check.
     """
     exploded = (
         words_df.select(*key_cols, F.explode_outer(distinct_term_counts(words_col)).alias("tc"))
         .where(F.col("tc").isNotNull())
         .select(*key_cols, F.col("tc.term").alias("term"), F.col("tc.count").alias("count"))
     )
-    vocab = maybe_broadcast(vocabulary.select("term", "term_index"))
+    terms = vocabulary.select("term", "term_index")
+    vocab = F.broadcast(terms) if capped else maybe_broadcast(terms)
     return exploded.join(vocab, "term").select(*key_cols, "term", "term_index", "count")

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions.text import lexicon_words
-from tidings.operators.guards import bounded_rows
 
 # Words whose presence right before a lexicon word flips and damps its polarity.
 NEGATIONS = ("no", "not", "never")
@@ -73,13 +72,14 @@ def add_lexicon_scores(
 ) -> DataFrame:
     """``df`` with ``polarity`` and ``subjectivity`` of its ``text`` column."""
     scores = word_scores(lexicon).select("word", "polarity", "subjectivity")
-    if bounded_rows(scores, map_word_limit) is not None:
-        return _scores_by_map(df, text, scores, polarity, subjectivity)
+    # Fetch at most one row past the limit: enough to prove the lexicon small.
+    rows = scores.limit(map_word_limit + 1).collect() if map_word_limit > 0 else [None]
+    if len(rows) <= map_word_limit:
+        return _scores_by_map(df, text, rows, polarity, subjectivity)
     return _scores_by_join(df, text, scores, polarity, subjectivity)
 
 
-def _scores_by_map(df, text, scores, polarity, subjectivity):
-    rows = scores.collect()  # bounded by map_word_limit
+def _scores_by_map(df, text, rows, polarity, subjectivity):
     words = [r.word for r in rows]
     pol = F.map_from_arrays(F.array(*[F.lit(w) for w in words]).cast("array<string>"),
                             F.array(*[F.lit(float(r.polarity)) for r in rows]).cast("array<double>"))

@@ -106,3 +106,13 @@ def test_dates(spark):
 
     got = [str(r[0]) if r[0] else None for r in df.select(parse_pdt_date("d")).collect()]
     assert got == ["2009-05-05", None, None, None, None, "2026-04-06", None]
+
+
+def test_global_rank_matches_python_sort(spark):
+    from tidings.operators.ranking import global_rank
+
+    rows = [(i % 37, f"t{(i * 7919) % 5000:05d}") for i in range(5000)]
+    df = spark.createDataFrame(rows, "count long, term string").repartition(7)
+    ranked = global_rank(df, [F.desc("count"), F.asc("term")], "r").collect()
+    want = sorted(rows, key=lambda r: (-r[0], r[1]))
+    assert sorted((r.r, r["count"], r.term) for r in ranked) == [(i + 1, c, t) for i, (c, t) in enumerate(want)]

@@ -57,14 +57,17 @@ def fit_vocabulary(words_df: DataFrame, words_col: str, vocab_size: int = DEFAUL
     """``term, count, term_index``: terms ranked by falling total count, ties by
     ascending term, keeping at most ``vocab_size`` terms (the lowest indices).
 
-    The top-``vocab_size`` cut runs as a per-task top-k merged once, so the
-    single ranking task sees at most ``vocab_size`` rows per input task and
-    ranks at most ``vocab_size`` rows.
+    The ranking is a distributed sort with partition offsets (see
+    ``tidings.operators.ranking``), so no single task ever sees every distinct
+    term, however large the corpus.
     """
+    from tidings.operators.ranking import global_rank
+
     totals = term_totals(words_df, words_col)
-    top = totals.orderBy(F.desc("count"), F.asc("term")).limit(vocab_size)
-    order = Window.orderBy(F.desc("count"), F.asc("term"))
-    return top.select("term", "count", (F.row_number().over(order) - 1).cast("int").alias("term_index"))
+    ranked = global_rank(totals, [F.desc("count"), F.asc("term")], "_rank")
+    return ranked.where(F.col("_rank") <= vocab_size).select(
+        "term", "count", (F.col("_rank") - 1).cast("int").alias("term_index")
+    )
 
 
 def distinct_term_counts(words: Column | str) -> Column:

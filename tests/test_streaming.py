@@ -150,3 +150,15 @@ def test_text_line_source_and_bounded_run(spark):
 def test_binary_lines_are_decoded(spark):
     df = spark.createDataFrame([(bytearray("5,café ok".encode("utf-8")),)], "value binary")
     assert relay_lines.clean_lines(df).first().text == "caf ok"
+
+
+def test_indexed_csv_keeps_first_column_as_key(spark):
+    from tidings.sources.csv import read_csv_indexed
+
+    work = tempfile.mkdtemp(prefix="indexed-")
+    # A made-up table whose first, unnamed column is a row index.
+    with open(f"{work}/t.csv", "w") as f:
+        f.write(",age,y_yes\n0,41,1\n1,,0\n2,35,0\n")
+    df = read_csv_indexed(spark, f"{work}/t.csv", key="row_id")
+    assert df.columns == ["row_id", "age", "y_yes"]
+    assert sorted(tuple(r) for r in df.collect()) == [(0, 41, 1), (1, None, 0), (2, 35, 0)]

@@ -33,10 +33,14 @@ def _typed(v: Column, path: str, json_type: str, spark_type: str) -> Column:
 
 
 def parse_payload(payload: Column | str) -> Column:
-    """The payload as a VARIANT when it is one syntactically valid JSON object, else null."""
+    """The payload as a VARIANT when it is one syntactically valid JSON object, else null.
+
+    A text that starts with ``{`` and ends with ``}`` (around optional JSON
+    white space) and parses is an object; the shape check also rejects text
+    trailing after the object, which the parser alone would ignore.
+    """
     col = F.col(payload) if isinstance(payload, str) else payload
-    v = F.try_parse_json(col)
-    return F.when(col.rlike(_OBJECT_TEXT) & F.schema_of_variant(v).startswith("OBJECT"), v)
+    return F.when(col.rlike(_OBJECT_TEXT), F.try_parse_json(col))
 
 
 def feed_fields(messages: DataFrame, payload: str = "payload", keep: tuple[str, ...] = ("received_at",)) -> DataFrame:

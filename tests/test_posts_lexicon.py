@@ -21,11 +21,12 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_equivalent_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert assert_same_rows(job(spark, data_dir), data_dir, sql) > 0
 
 
+# A small lexicon and texts made up for the test.
 LEXICON = [("good", 0.8, 0.4), ("good", 0.6, 0.6), ("bad", -0.6, 0.8), ("great", 0.9, 0.9), ("ok", 0.1, 0.2)]
 
 SCORED = [

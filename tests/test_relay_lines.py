@@ -22,12 +22,12 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_equivalent_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert assert_same_rows(job(spark, data_dir), data_dir, sql) > 0
 
 
-# Hand-worked examples of the stream cleaner, including odd inputs.
+# Hand-worked examples of the stream cleaner, including odd inputs; the lines are made up for the test.
 CLEANER_EXAMPLES = [
     ("7,7Great day, friends t_end ", "7", "7Great day, friends t end "),
     ("8,RT @ann: see https://x.example/a #wow", "8", " see wow"),

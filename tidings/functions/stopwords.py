@@ -2,7 +2,7 @@
 
 These are Spark ML's default English stop words (``StopWordsRemover``), 181
 words, in their published order.  The model itself uses Spark's built-in list;
-this copy exists so DataFrame jobs and reference SQL can state it.
+this copy exists so DataFrame jobs and equivalent SQL can state it.
 """
 
 ENGLISH_STOP_WORDS = (
@@ -26,6 +26,6 @@ ENGLISH_STOP_WORDS = (
 
 
 def stop_words_sql_list() -> str:
-    """The list as a SQL array literal, for reference queries."""
+    """The list as a SQL array literal, for equivalent SQL queries."""
     quoted = ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS)
     return f"[{quoted}]"

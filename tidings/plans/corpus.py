@@ -114,7 +114,7 @@ def rated_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rated.select("id", F.col("date").alias("date_text"), parse_pdt_date("date").alias("date"))
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# Equivalent SQL (DuckDB) for the jobs above.
 
 def _profile_sql(table: str, columns: list[tuple[str, bool]]) -> str:
     parts = []

@@ -37,7 +37,7 @@ def feed_long_form_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("received_at", "id", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
-# Reference SQL (DuckDB).  A payload counts as JSON when DuckDB validates it and
+# Equivalent SQL (DuckDB).  A payload counts as JSON when DuckDB validates it and
 # its top level is an object (``j`` is null otherwise, so no JSON function ever
 # sees malformed text); integers are BIGINT or UBIGINT there.
 _MESSAGES = """(SELECT received_at, payload,

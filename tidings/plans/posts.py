@@ -97,7 +97,7 @@ def keyword_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB), over the latest delivery of each post.
+# Equivalent SQL (DuckDB), over the latest delivery of each post.
 _CHOSEN = "coalesce(extended_tweet.full_text, text)"
 _LATEST = "(SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC) = 1)"
 
@@ -124,7 +124,7 @@ SELECT DISTINCT w.id, t.term FROM w JOIN t USING (word)
 
 
 def lexicon_scores_sql(texts: str) -> str:
-    """Reference SQL of the lexicon rule over ``texts``, a query with columns
+    """Equivalent SQL of the lexicon rule over ``texts``, a query with columns
     ``rid`` (unique row key) and ``text``; returns ``rid, text, polarity, subjectivity``."""
     return f"""
 WITH lex AS (SELECT word, avg(polarity) AS p, avg(subjectivity) AS s FROM lexicon GROUP BY word),

@@ -85,7 +85,7 @@ def keep_line_alnum_comma(spark: SparkSession, data_dir: str) -> DataFrame:
     return _one_step(spark, data_dir, T.keep_alnum_comma)
 
 
-# Reference SQL (DuckDB dialect) for the jobs above, over a view ``socket_lines``.
+# Equivalent SQL (DuckDB dialect) for the jobs above, over a view ``socket_lines``.
 # RE2's \S misses the vertical tab, so whitespace is spelled out.
 _FLATTEN = "regexp_replace(regexp_replace(value, '\\n\\r', ' ', 'g'), '[\\n\\r]', ' ', 'g')"
 _URLS = "regexp_replace({}, 'http[^ \\t\\n\\x0B\\f\\r]+', '', 'g')"

@@ -43,7 +43,7 @@ def author_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 def _sql() -> tuple[str, str]:
     from tidings.plans.posts import KEYWORD_MATCH_POSTS_SQL, _LATEST, lexicon_scores_sql
 

@@ -95,7 +95,7 @@ def stream_keyword_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_batches(spark, f"{root}/rows", "received_at timestamp, value string")
 
 
-# Reference SQL (DuckDB) of what the streams store, over the source tables.
+# Equivalent SQL (DuckDB) of what the streams store, over the source tables.
 STREAM_KEYWORD_RELAY_SQL = """
 WITH t AS (SELECT regexp_replace(lower(term), '^#', '') AS word FROM watch_terms WHERE active),
      p AS (SELECT received_at, id, id_str, coalesce(extended_tweet.full_text, text) AS chosen FROM posts)

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tidings.functions import text as T
 from tidings.plans import relay_lines as R

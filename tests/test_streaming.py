@@ -162,3 +162,31 @@ def test_indexed_csv_keeps_first_column_as_key(spark):
     df = read_csv_indexed(spark, f"{work}/t.csv", key="row_id")
     assert df.columns == ["row_id", "age", "y_yes"]
     assert sorted(tuple(r) for r in df.collect()) == [(0, 41, 1), (1, None, 0), (2, 35, 0)]
+
+
+def test_fan_out_sinks_restart_without_loss_or_repeats(spark, sf001):
+    from tidings.plans.sentiment import sentiment_model
+
+    model = sentiment_model(spark, sf001)
+    work = tempfile.mkdtemp(prefix="fan-out-")
+    src = f"{work}/src"
+    os.makedirs(src)
+    parts = _split_table(f"{sf001}/socket_lines.parquet", 2)
+
+    def run():
+        lines = parquet_stream(spark, src)
+        jobs.drain(
+            jobs.start_clean_to_csv(lines, f"{work}/csv", f"{work}/ck-csv", trigger=None),
+            jobs.start_scored_parquet(lines, model, f"{work}/scored", f"{work}/ck-scored", trigger=None),
+        )
+
+    pq.write_table(parts[0], f"{src}/a.parquet")
+    run()
+    pq.write_table(parts[1], f"{src}/b.parquet")
+    run()
+    run()
+    cleaned = relay_lines.clean_stream_lines(spark, sf001)
+    assert _rows(read_cleaned_csv(spark, f"{work}/csv")) == _rows(cleaned)
+    scored = spark.read.parquet(f"{work}/scored")
+    assert scored.count() == cleaned.where("text IS NOT NULL").count()
+    assert _rows(scored.select("id", "text")) == _rows(cleaned.where("text IS NOT NULL").select("id", "text"))

@@ -8,7 +8,6 @@ and 4 occur -- predictions are therefore always 0.0 or 4.0.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidings import models
 from tidings.functions.dates import parse_pdt_date

@@ -44,8 +44,7 @@ def frame_posts_as_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_matches(posts: DataFrame, watch_terms: DataFrame) -> DataFrame:
     """``id, term``: each post and each active term it mentions as a whole word."""
-    texts = P.one_row_per_post(posts, {"text": P.chosen_text()})
-    return P.match_terms(texts, F.col("text"), P.active_terms(watch_terms)).select("id", "term")
+    return P.latest_matches(posts, P.active_terms(watch_terms), {}).select("id", "term")
 
 
 def keyword_match_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +75,8 @@ def keyword_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     their mean polarity and subjectivity (null when nothing matches)."""
     posts = read_table(spark, data_dir, "posts")
     terms = P.active_terms(read_table(spark, data_dir, "watch_terms"))
-    texts = P.one_row_per_post(posts, {"text": P.chosen_text()})
-    # Match first, so only posts that mention a term are scored.
-    matched = P.match_terms(texts, F.col("text"), terms)
+    # Match first, so only posts that mention a term are shuffled and scored.
+    matched = P.latest_matches(posts, terms, {})
     scored = lex.add_lexicon_scores(matched, "text", read_table(spark, data_dir, "lexicon"))
     per_term = scored.groupBy("term").agg(
         F.count(F.lit(1)).alias("posts"),

@@ -19,9 +19,9 @@ def hourly_keyword_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     lexicon polarity and subjectivity.  Posts with an unparsable creation time
     are left out."""
     posts = read_table(spark, data_dir, "posts")
-    latest = P.one_row_per_post(posts, {"text": P.chosen_text(), "created": parse_feed_time("created_at")})
     terms = P.active_terms(read_table(spark, data_dir, "watch_terms"))
-    matched = P.match_terms(latest.where(F.col("created").isNotNull()), F.col("text"), terms)
+    matched = P.latest_matches(posts, terms, {"created": parse_feed_time("created_at")})
+    matched = matched.where(F.col("created").isNotNull())
     scored = lex.add_lexicon_scores(matched, "text", read_table(spark, data_dir, "lexicon"))
     return scored.groupBy("term", F.date_trunc("hour", "created").alias("hour")).agg(
         F.count(F.lit(1)).alias("posts"),

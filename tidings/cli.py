@@ -1,8 +1,9 @@
 """Command line: run one job over a data folder.
 
-    spark-submit -m tidings list
-    spark-submit -m tidings run keyword_sentiment_summary --data s3a://bucket/tables --out s3a://bucket/out/summary
+    python -m tidings list
     python -m tidings run evaluate_holdout --data /data/tables --show 20
+    spark-submit --py-files tidings.zip tidings/cli.py run keyword_sentiment_summary \
+        --data s3a://bucket/tables --out s3a://bucket/out/summary
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master,
 memory and ``spark.checkpoint.dir`` are whatever spark-submit or the

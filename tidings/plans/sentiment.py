@@ -32,9 +32,10 @@ PROBABILITY_COLUMNS = (
 )
 
 
-def train_and_save(spark: SparkSession, data_dir: str, model_path: str, overwrite: bool = True) -> DataFrame:
+def train_and_save(spark: SparkSession, data_dir: str, model_path: str, overwrite: bool = False) -> DataFrame:
     """Profile, clean and fit the sentiment model on ``training_posts``, save it
-    to ``model_path`` and return one row of training metrics."""
+    to ``model_path`` (replacing an earlier model there only when ``overwrite``)
+    and return one row of training metrics."""
     raw = read_table(spark, data_dir, "training_posts")
     print("missing values per column of training_posts:")
     for r in missing_value_profile(raw).collect():
@@ -59,7 +60,7 @@ def sentiment_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The saved sentiment model for ``data_dir``, training it if absent."""
     path = model_dir(spark, MODEL_NAME, data_dir)
     if not path_exists(spark, path):
-        train_and_save(spark, data_dir, path)
+        train_and_save(spark, data_dir, path, overwrite=True)
     return PipelineModel.load(path)
 
 
@@ -67,7 +68,8 @@ def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the sentiment model, save it over any earlier one, and report
     ``rows_used, classes, accuracy, weighted_precision, weighted_recall``
     measured on the training rows."""
-    return train_and_save(spark, data_dir, model_dir(spark, MODEL_NAME, data_dir))
+    # The model folder belongs to this application, so replacing it is safe.
+    return train_and_save(spark, data_dir, model_dir(spark, MODEL_NAME, data_dir), overwrite=True)
 
 
 def _holdout_scored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PipelineModel]:

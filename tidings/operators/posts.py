@@ -54,22 +54,29 @@ def match_terms(df: DataFrame, text: Column, terms: DataFrame) -> DataFrame:
     return exploded.join(t, "_word").drop("_word")
 
 
-def latest_matches(posts: DataFrame, terms: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """``id, term`` and ``columns`` for every post whose latest delivery
-    mentions a term, one row per post and term.
-
-    Matching runs on every delivery in place, so only matching deliveries are
-    shuffled with their text; the latest delivery of each id is found from
-    ``id, received_at`` alone (a narrow aggregation combined inside each task),
-    and matches of earlier deliveries are dropped.  This shuffles far less than
-    first picking the latest delivery of every post with its text.
+def keep_latest(posts: DataFrame, candidates: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of ``candidates`` (deliveries with ``id`` and ``received_at``,
+    already filtered or matched) that come from their post's latest delivery,
+    one row per ``keys``.
+
+    The latest arrival time per id is found from ``id, received_at`` alone -- a
+    narrow aggregation combined inside each task -- so only the candidate rows
+    travel with their text.  When most deliveries are filtered out, this
+    shuffles far less than first picking every post's latest delivery.
     """
-    cols = {"text": chosen_text(), **columns}
-    deliveries = posts.select("id", "received_at", *[expr.alias(name) for name, expr in cols.items()])
-    matched = match_terms(deliveries, F.col("text"), terms)
     latest = posts.groupBy("id").agg(F.max("received_at").alias("_latest_at"))
     # ">=" (equivalent to "=" against the maximum) keeps the join keyed on id
     # alone, so it reuses the aggregation's partitioning by id.
-    kept = matched.join(latest, "id").where(F.col("received_at") >= F.col("_latest_at"))
-    # Deliveries with equal id and arrival time are copies: keep one per term.
-    return kept.dropDuplicates(["id", "term"]).select("id", "term", *cols)
+    kept = candidates.join(latest, "id").where(F.col("received_at") >= F.col("_latest_at"))
+    # Deliveries with equal id and arrival time are copies: keep one per key.
+    return kept.dropDuplicates(keys).drop("_latest_at")
+
+
+def latest_matches(posts: DataFrame, terms: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """``id, term, text`` and ``columns`` for every post whose latest delivery
+    mentions a term, one row per post and term.  Matching runs on every
+    delivery in place; only matching deliveries are shuffled."""
+    cols = {"text": chosen_text(), **columns}
+    deliveries = posts.select("id", "received_at", *[expr.alias(name) for name, expr in cols.items()])
+    matched = match_terms(deliveries, F.col("text"), terms)
+    return keep_latest(posts, matched, ["id", "term"]).select("id", "term", *cols)

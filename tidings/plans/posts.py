@@ -20,8 +20,10 @@ from tidings.sources.tables import read_table
 def long_form_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``id, full_text`` of every post that carries a long-form text."""
     posts = read_table(spark, data_dir, "posts")
-    latest = P.one_row_per_post(posts, {"full_text": P.long_form()})
-    return latest.where(F.col("full_text").isNotNull())
+    # Only deliveries with a long form are shuffled with their text; a post
+    # counts when its latest delivery carries one.
+    long = posts.select("id", "received_at", P.long_form().alias("full_text")).where(F.col("full_text").isNotNull())
+    return P.keep_latest(posts, long, ["id"]).select("id", "full_text")
 
 
 def post_texts(posts: DataFrame) -> DataFrame:

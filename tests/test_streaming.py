@@ -190,3 +190,17 @@ def test_fan_out_sinks_restart_without_loss_or_repeats(spark, sf001):
     scored = spark.read.parquet(f"{work}/scored")
     assert scored.count() == cleaned.where("text IS NOT NULL").count()
     assert _rows(scored.select("id", "text")) == _rows(cleaned.where("text IS NOT NULL").select("id", "text"))
+
+
+def test_console_sink_reports_every_scored_row(spark, sf001):
+    from tidings.plans.sentiment import sentiment_model
+
+    model = sentiment_model(spark, sf001)
+    work = tempfile.mkdtemp(prefix="console-")
+    src = f"{work}/src"
+    os.makedirs(src)
+    pq.write_table(pq.read_table(f"{sf001}/socket_lines.parquet"), f"{src}/a.parquet")
+    q = jobs.start_scored_console(parquet_stream(spark, src), model, f"{work}/ck", trigger=None)
+    jobs.drain(q)
+    scored_rows = sum(p["numInputRows"] for p in q.recentProgress)
+    assert scored_rows == pq.read_table(f"{src}/a.parquet").num_rows

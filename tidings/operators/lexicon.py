@@ -26,8 +26,10 @@ NEGATIONS = ("no", "not", "never")
 NEGATION_SUFFIX = "n't"
 NEGATION_FACTOR = -0.5
 
-# Lexicons up to this many distinct words are shipped as a map literal.
-MAP_WORD_LIMIT = 50_000
+# Lexicons up to this many distinct words are shipped inside the plan.  Words
+# are first tested against the word set (a hashed IN list), so only lexicon
+# hits reach the map, whose lookup is a linear scan; larger lexicons are joined.
+MAP_WORD_LIMIT = 5_000
 
 
 def word_scores(lexicon: DataFrame) -> DataFrame:
@@ -87,6 +89,8 @@ def _scores_by_map(df, text, rows, polarity, subjectivity):
                              F.array(*[F.lit(float(r.subjectivity)) for r in rows]).cast("array<double>"))
     # Words are a column of their own so the regex runs once per row.
     staged = df.withColumn("_words", lexicon_words(text)).withColumn("_pairs", _word_pairs(F.col("_words"))).drop("_words")
+    if words:
+        staged = staged.withColumn("_pairs", F.filter("_pairs", lambda x: x["w"].isin(*words)))
     contributions = F.transform(
         "_pairs",
         lambda x: F.struct(

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions.text import lexicon_words
+from tidings.session import checkpoint_root
 
 # Words whose presence right before a lexicon word flips and damps its polarity.
 NEGATIONS = ("no", "not", "never")
@@ -104,8 +105,14 @@ def _scores_by_map(df, text, rows, polarity, subjectivity):
 
 def _scores_by_join(df, text, scores, polarity, subjectivity):
     """Large lexicons: explode words, shuffle-join the lexicon on the word (AQE
-    splits hot words), and average back per row."""
-    keyed = df.withColumn("_row", F.monotonically_increasing_id())
+    splits hot words), and average back per row.
+
+    Rows get a generated key that both branches must agree on, so the keyed
+    rows are checkpointed to the shared checkpoint folder first: a generated id
+    is only stable for one evaluation of its input.
+    """
+    checkpoint_root(df.sparkSession)
+    keyed = df.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
     words = keyed.select("_row", lexicon_words(text).alias("_words"))
     occ = words.select("_row", F.explode_outer(_word_pairs(F.col("_words"))).alias("x")).where(F.col("x").isNotNull())
     occ = occ.select("_row", F.col("x.w").alias("word"), _negated(F.col("x.prev")).alias("neg"))

@@ -21,8 +21,8 @@ DEFAULT_VOCAB_SIZE = 1 << 18
 def remove_stop_words(tokens: Column | str, stop_words=ENGLISH_STOP_WORDS) -> Column:
     """Tokens in order, repeats kept, without those equal (ignoring case) to a stop word."""
     col = F.col(tokens) if isinstance(tokens, str) else tokens
-    stops = F.array(*[F.lit(w) for w in stop_words])
-    return F.filter(col, lambda t: ~F.array_contains(stops, F.lower(t)))
+    # A literal IN list of this size is planned as a hashed set lookup.
+    return F.filter(col, lambda t: ~F.lower(t).isin(*stop_words))
 
 
 def label_index(df: DataFrame, label_col: str) -> DataFrame:

@@ -96,3 +96,11 @@ def test_rated_model_predicts_only_seen_classes(spark, sf001):
     n = out.count()
     assert n == read_table(spark, sf001, "rated_posts").count()
     assert out.where(F.col("prediction") == F.col("target")).count() > 0.6 * n
+
+
+def test_predicted_label_counts_cover_every_scored_post(spark, sf001, trained):
+    counts = sentiment.predicted_label_counts(spark, sf001).collect()
+    assert {r.predicted_label for r in counts} <= LABELS
+    posts = read_table(spark, sf001, "posts")
+    with_text = posts.where(F.coalesce("extended_tweet.full_text", "text").isNotNull()).select("id").distinct().count()
+    assert sum(r.posts for r in counts) == with_text

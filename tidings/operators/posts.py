@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions.text import match_words, term_word
-from tidings.operators.guards import maybe_broadcast
+from tidings.operators.guards import maybe_broadcast, spread
 
 
 def long_form() -> Column:
@@ -77,6 +77,6 @@ def latest_matches(posts: DataFrame, terms: DataFrame, columns: dict[str, Column
     mentions a term, one row per post and term.  Matching runs on every
     delivery in place; only matching deliveries are shuffled."""
     cols = {"text": chosen_text(), **columns}
-    deliveries = posts.select("id", "received_at", *[expr.alias(name) for name, expr in cols.items()])
+    deliveries = spread(posts.select("id", "received_at", *[expr.alias(name) for name, expr in cols.items()]))
     matched = match_terms(deliveries, F.col("text"), terms)
     return keep_latest(posts, matched, ["id", "term"]).select("id", "term", *cols)

@@ -15,6 +15,7 @@ from tidings.functions.dates import parse_pdt_date
 from tidings.functions.stopwords import stop_words_sql_list
 from tidings.functions.text import normalize_text, tokenize
 from tidings.operators import features as feat
+from tidings.operators.guards import spread
 from tidings.operators.profile import drop_incomplete_rows, missing_value_profile
 from tidings.sources.tables import read_table
 
@@ -34,7 +35,7 @@ def normalized_corpus(df: DataFrame) -> DataFrame:
 def corpus_words(df: DataFrame) -> DataFrame:
     """``id, text, tokens, words``: normalised text, its tokens and the tokens
     without stop words, for every complete corpus row."""
-    norm = normalized_corpus(df)
+    norm = spread(normalized_corpus(df))
     return norm.select(
         "id", "str_target", "text", tokenize("text").alias("tokens")
     ).withColumn("words", feat.remove_stop_words("tokens"))
@@ -42,7 +43,7 @@ def corpus_words(df: DataFrame) -> DataFrame:
 
 def rated_words(df: DataFrame) -> DataFrame:
     """Every rated-corpus row (nothing dropped) with normalised tokens minus stop words."""
-    return df.select(
+    return spread(df).select(
         "id", "target", "date", "text", feat.remove_stop_words(tokenize(normalize_text("text"))).alias("words")
     )
 

@@ -204,3 +204,18 @@ def test_console_sink_reports_every_scored_row(spark, sf001):
     jobs.drain(q)
     scored_rows = sum(p["numInputRows"] for p in q.recentProgress)
     assert scored_rows == pq.read_table(f"{src}/a.parquet").num_rows
+
+
+def test_relay_with_only_rejected_messages_stores_no_lines(spark):
+    work = tempfile.mkdtemp(prefix="relay-empty-")
+    src = f"{work}/src"
+    os.makedirs(src)
+    # Made-up broken payloads only.
+    pq.write_table(
+        pa.table({"received_at": pa.array([0, 1], pa.timestamp("us", tz="UTC")), "payload": ["{bad", ""]}),
+        f"{src}/a.parquet",
+    )
+    jobs.drain(jobs.start_feed_relay(parquet_stream(spark, src), work, f"{work}/ck"))
+    assert read_batches(spark, f"{work}/rows", "received_at timestamp, value string").count() == 0
+    q = read_batches(spark, f"{work}/quarantine", "received_at timestamp, payload string, reason string")
+    assert sorted(r.reason for r in q.collect()) == ["bad_json", "bad_json"]

@@ -20,7 +20,8 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     columns = [c.strip().split(" ")[0] for c in schema.split(",")]
-    return spark.read.parquet(path).select(*columns)
+    # The schema is given, so batches that were all empty still read as no rows.
+    return spark.read.schema(schema).parquet(path).select(*columns)
 
 
 def capture_cleaned_lines(spark: SparkSession, data_dir: str, root: str) -> str:

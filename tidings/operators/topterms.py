@@ -1,10 +1,13 @@
 """Approximate frequent terms in bounded memory.
 
-Uses Spark's ``approx_top_k`` aggregate (a mergeable frequent-items sketch):
-each task keeps a sketch of at most ``items_tracked`` terms, sketches merge
-pairwise, and no step ever holds every distinct term.  With ``items_tracked``
-= 100,000 the sketch's a-priori error is a few hundred-thousandths of the
-token count, far inside the bounds below.
+Uses Spark's ``approx_top_k`` aggregate (a mergeable frequent-items sketch)
+per hash bucket of the term: terms are split into ``buckets`` disjoint groups,
+each task keeps at most one sketch per bucket, and each bucket's sketches are
+merged by its own reducer, so the final merges run in parallel instead of in
+one task.  Because buckets share no term, the frequent terms overall are the
+union of the buckets' frequent terms.  With ``items_tracked`` = 100,000 a
+sketch's a-priori error is a few hundred-thousandths of its bucket's token
+count, far inside the bounds below.
 
 Guarantee (N = number of tokens): every term with count >= ``report_share``
 * N is listed; every listed term has count >= ``floor_share`` * N; each
@@ -14,7 +17,7 @@ Terms are listed when their estimate reaches the midpoint of the two shares.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ITEMS_TRACKED = 100_000
@@ -27,17 +30,21 @@ def approx_top_terms(
     report_share: float = 0.002,
     floor_share: float = 0.001,
     items_tracked: int = ITEMS_TRACKED,
+    buckets: int = 64,
 ) -> DataFrame:
     """``term, approx_count`` of the frequent terms of an array column."""
     terms = tokens.select(F.explode_outer(token_col).alias("term")).where(
         F.col("term").isNotNull() & (F.col("term") != "")
     )
-    sketch = terms.agg(
+    per_bucket = terms.groupBy(F.pmod(F.xxhash64("term"), F.lit(buckets)).alias("_bucket")).agg(
         F.expr(f"approx_top_k(term, {int(max_terms)}, {int(items_tracked)})").alias("top"),
         F.count(F.lit(1)).alias("n"),
     )
-    threshold = F.lit((report_share + floor_share) / 2.0) * F.col("n")
-    listed = sketch.select(F.explode("top").alias("t"), threshold.alias("threshold"))
+    # One row per bucket: the total over them is a bounded single-task sum,
+    # taken before the per-bucket lists are exploded.
+    total = F.sum("n").over(Window.partitionBy())
+    with_threshold = per_bucket.select("top", (F.lit((report_share + floor_share) / 2.0) * total).alias("threshold"))
+    listed = with_threshold.select(F.explode("top").alias("t"), "threshold")
     return listed.where(F.col("t.count") >= F.col("threshold")).select(
         F.col("t.item").alias("term"), F.col("t.count").cast("bigint").alias("approx_count")
     )

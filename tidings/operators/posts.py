@@ -11,6 +11,7 @@ from tidings.operators.guards import maybe_broadcast, spread
 
 
 def long_form() -> Column:
+    """The long-form text, null when the post was not truncated."""
     return F.col("extended_tweet.full_text")
 
 

@@ -219,3 +219,34 @@ def test_relay_with_only_rejected_messages_stores_no_lines(spark):
     assert read_batches(spark, f"{work}/rows", "received_at timestamp, value string").count() == 0
     q = read_batches(spark, f"{work}/quarantine", "received_at timestamp, payload string, reason string")
     assert sorted(r.reason for r in q.collect()) == ["bad_json", "bad_json"]
+
+
+def test_keyword_relay_picks_up_term_changes_between_batches(spark):
+    from tidings.streaming.queries import read_batches
+
+    work = tempfile.mkdtemp(prefix="kw-terms-")
+    src, terms_dir = f"{work}/src", f"{work}/terms"
+    os.makedirs(src)
+    schema = "id bigint, id_str string, text string, extended_tweet struct<full_text:string>, received_at timestamp"
+
+    def posts(rows):
+        return spark.createDataFrame(rows, schema)
+
+    def terms(rows):
+        spark.createDataFrame(rows, "term string, active boolean").write.mode("overwrite").parquet(terms_dir)
+
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 3, 1)
+    # Made-up posts and tracked terms.
+    posts([(1, "1", "Zentrix rocks", None, t0), (2, "2", "nothing", None, t0), (1, "1", "Zentrix rocks", None, t0)]).write.parquet(f"{src}/a")
+    terms([("#Zentrix", True), ("Lumora", False)])
+    stream = lambda: spark.readStream.schema(schema).parquet(f"{src}/*")
+    q = jobs.start_keyword_relay(stream(), lambda: spark.read.parquet(terms_dir), work, f"{work}/ck", trigger="1 second")
+    q.processAllAvailable()
+    terms([("#Zentrix", True), ("Lumora", True)])
+    posts([(3, "3", "lumora!", None, t0), (4, "4", None, ("LUMORA and zentrix",), t0)]).write.parquet(f"{src}/b")
+    q.processAllAvailable()
+    jobs.drain(q)
+    got = sorted(r.value for r in read_batches(spark, f"{work}/rows", "received_at timestamp, value string").collect())
+    assert got == sorted(["1,1Zentrix rocks t_end ", "1,1Zentrix rocks t_end ", "3,3lumora! t_end ", "4,4LUMORA and zentrix t_end "])

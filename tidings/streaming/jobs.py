@@ -10,6 +10,8 @@ in ``tidings.streaming.queries`` run them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from tidings import models
 from tidings.operators import lexicon as lex
 from tidings.operators import posts as P
 from tidings.plans.relay_lines import clean_lines
-from tidings.functions.text import line_id, line_text, match_words
+from tidings.functions.text import line_id, line_text
 from tidings.sources import feed
 from tidings.sources.csv import CLEANED_CSV_OPTIONS
 
@@ -162,34 +164,47 @@ def start_feed_relay(messages: DataFrame, root: str, checkpoint: str, trigger: s
     return _with_trigger(writer, trigger).start()
 
 
-# Keyword relays ship the active terms inside the plan; the watch list is a
-# short, hand-maintained list, checked against this bound.
-MAX_STREAM_TERMS = 10_000
+def keyword_lines(deliveries: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``received_at, value`` for every delivery (repeats kept) whose post text
+    mentions an active term, framed as a relay line.
 
+    Deliveries are numbered and pinned in memory, matched against the terms
+    with a join (broadcast when the term list is proven small), and kept by a
+    semi-join on their number, so a delivery mentioning several terms passes
+    once and exact repeats stay repeated.  Returns the lines and the pinned
+    deliveries, which the caller unpersists once the lines are written.
+    """
+    text = P.chosen_text()
+    framable = deliveries.where(F.col("id_str").isNotNull() & text.isNotNull()).select(
+        "received_at", feed.frame_line(F.col("id"), F.col("id_str"), text).alias("value"), text.alias("text")
+    )
+    numbered = framable.withColumn("_row", F.monotonically_increasing_id()).persist()
+    matched = P.match_terms(numbered.select("_row", "text"), F.col("text"), P.active_terms(terms)).select("_row")
+    return numbered.join(matched, "_row", "left_semi").select("received_at", "value"), numbered
 
-def mentions_any(text, words: list[str]):
-    """True when a word of ``text`` (ASCII letter, digit and underscore runs of
-    the lower-cased text) is one of ``words``."""
-    wanted = F.array(*[F.lit(w) for w in words]).cast("array<string>")
-    return F.arrays_overlap(F.array_distinct(match_words(text)), wanted)
 
+def start_keyword_relay(
+    posts: DataFrame,
+    terms: DataFrame | Callable[[], DataFrame],
+    root: str,
+    checkpoint: str,
+    trigger: str | None = None,
+) -> StreamingQuery:
+    """Relay every delivery that mentions an active term, framed as a text line.
 
-def start_keyword_relay(posts: DataFrame, terms: DataFrame, root: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
-    """Relay every delivery that mentions an active term, framed as a text line."""
-    active = P.active_terms(terms)
-    words = [r.word for r in active.select("word").distinct().limit(MAX_STREAM_TERMS + 1).collect()]
-    if len(words) > MAX_STREAM_TERMS:
-        raise ValueError(f"more than {MAX_STREAM_TERMS} active terms; match them with the batch keyword job instead")
-    text = P.chosen_text()
-    passing = posts.where(F.col("id_str").isNotNull() & text.isNotNull() & F.coalesce(mentions_any(text, words), F.lit(False)))
-    rows = passing.select("received_at", feed.frame_line(F.col("id"), F.col("id_str"), text).alias("value"))
+    ``terms`` is the tracked-term table, or a function that reads it; given a
+    function, the table is read again for every micro-batch, so activating or
+    retiring a term takes effect from the next batch without a restart.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        lines, pinned = keyword_lines(batch, terms() if callable(terms) else terms)
         try:
-            _write_lines(batch, root, batch_id)
+            out = lines.persist()
+            _write_lines(out, root, batch_id)
+            out.unpersist()
         finally:
-            batch.unpersist()
+            pinned.unpersist()
 
-    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = posts.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _with_trigger(writer, trigger).start()

@@ -91,7 +91,9 @@ def stream_keyword_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay, as a stream, the deliveries that mention an active term."""
     root = new_run_dir(spark, "keyword-relay")
     posts = table_stream(spark, data_dir, "posts")
-    terms = read_table(spark, data_dir, "watch_terms")
+    def terms() -> DataFrame:
+        return read_table(spark, data_dir, "watch_terms")
+
     jobs.drain(jobs.start_keyword_relay(posts, terms, root, f"{root}/checkpoints/relay"))
     return read_batches(spark, f"{root}/rows", "received_at timestamp, value string")
 

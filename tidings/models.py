@@ -37,7 +37,7 @@ from pyspark.ml.feature import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidings.functions.text import NORMALIZE_TEXT_SQL, normalize_text, tokenize
+from tidings.functions.text import NORMALIZE_TEXT_SQL
 from tidings.operators import features as feat
 
 LABEL_INDEX_COL = "label"
@@ -48,17 +48,18 @@ def normalizer() -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {NORMALIZE_TEXT_SQL} AS normalized_text FROM __THIS__")
 
 
-def _text_stages(vocabulary: list[str]):
+def _token_stages():
     return [
         Tokenizer(inputCol="normalized_text", outputCol="tokens"),
         StopWordsRemover(inputCol="tokens", outputCol="words"),
-        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features"),
-        VectorAssembler(inputCols=["features"], outputCol="attributes"),
     ]
 
 
-def _words(df: DataFrame) -> DataFrame:
-    return df.withColumn("_words", feat.remove_stop_words(tokenize(normalize_text("text"))))
+def _count_stages(vocabulary: list[str]):
+    return [
+        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features"),
+        VectorAssembler(inputCols=["features"], outputCol="attributes"),
+    ]
 
 
 class FittedClassifier:
@@ -100,24 +101,32 @@ def fit_text_classifier(
     intercept, at most 100 iterations and tolerance 1e-6.  ``keep`` names
     corpus columns to carry along with the training rows.
     """
-    words = _words(corpus)
-    vocabulary = [r.term for r in feat.fit_vocabulary(words, "_words", vocab_size).orderBy("term_index").collect()]
-
-    stages = [normalizer()]
-    labels: list[str] = []
-    if string_labels:
-        label_rows = feat.label_index(corpus, label_col).orderBy("label_index").collect()
-        labels = [r.label for r in label_rows]
-        stages.append(
-            StringIndexerModel.from_labels(labels, inputCol=label_col, outputCol=LABEL_INDEX_COL, handleInvalid="error")
-        )
-    stages += _text_stages(vocabulary)
-    prepared = PipelineModel(stages).transform(corpus)
-    if not string_labels:
-        prepared = prepared.withColumn(LABEL_INDEX_COL, F.col(label_col).cast("double"))
-
-    # The fit passes over the features once per iteration.
-    training = prepared.select(*keep, label_col, "attributes", LABEL_INDEX_COL).persist(StorageLevel.MEMORY_AND_DISK)
+    # Text is normalised and tokenised once: the word lists are kept (spilling
+    # if need be) for the label count, the vocabulary and the features.
+    front = [normalizer(), *_token_stages()]
+    tokenized = (
+        PipelineModel(front).transform(corpus).select(*keep, label_col, "words").persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        ranked = feat.fit_vocabulary(tokenized, "words", vocab_size)
+        vocabulary = [r.term for r in ranked.orderBy("term_index").collect()]
+        labels: list[str] = []
+        label_stages = []
+        if string_labels:
+            label_rows = feat.label_index(tokenized, label_col).orderBy("label_index").collect()
+            labels = [r.label for r in label_rows]
+            label_stages.append(
+                StringIndexerModel.from_labels(labels, inputCol=label_col, outputCol=LABEL_INDEX_COL, handleInvalid="error")
+            )
+        counted = PipelineModel(label_stages + _count_stages(vocabulary)).transform(tokenized)
+        if not string_labels:
+            counted = counted.withColumn(LABEL_INDEX_COL, F.col(label_col).cast("double"))
+        # The fit passes over the features once per iteration.
+        training = counted.select(*keep, label_col, "attributes", LABEL_INDEX_COL).persist(StorageLevel.MEMORY_AND_DISK)
+        training.count()
+    finally:
+        tokenized.unpersist()
+    stages = [front[0], *label_stages, *front[1:], *_count_stages(vocabulary)]
     lr = LogisticRegression(
         featuresCol="attributes",
         labelCol=LABEL_INDEX_COL,

@@ -36,6 +36,7 @@ def test_stop_word_list_is_sparks(spark):
     assert tuple(StopWordsRemover.loadDefaultStopWords("english")) == ENGLISH_STOP_WORDS
 
 
+# Example texts made up for the test, with their normal form, tokens and words.
 NORMALISE = [
     ("I LOVE it!!", "i love it ", ["i", "love", "it"], ["love"]),
     ("@Bob not good", " bob not good", ["", "bob", "not", "good"], ["", "bob", "good"]),

@@ -148,6 +148,7 @@ def test_text_line_source_and_bounded_run(spark):
 
 
 def test_binary_lines_are_decoded(spark):
+    # A made-up relayed line as UTF-8 bytes.
     df = spark.createDataFrame([(bytearray("5,café ok".encode("utf-8")),)], "value binary")
     assert relay_lines.clean_lines(df).first().text == "caf ok"
 

@@ -75,3 +75,21 @@ def test_summary_covers_every_active_term(spark, odd):
     active = read_table(spark, odd, "watch_terms").where("active").count()
     assert out.count() == active
     assert out.where(F.col("posts") < F.col("positive") + F.col("negative")).count() == 0
+
+
+def test_one_row_per_post_with_a_hot_id(spark):
+    """One id re-sent so often it holds a third of all rows still yields one
+    row, taken from its latest delivery."""
+    import datetime as dt
+
+    from tidings.operators import posts as ops
+
+    t0 = dt.datetime(2026, 3, 1)
+    # Made-up deliveries: id 1 re-sent 3000 times, its last one with new text.
+    hot = [(1, f"old {i}", t0 + dt.timedelta(seconds=i)) for i in range(3000)]
+    hot.append((1, "newest", t0 + dt.timedelta(hours=5)))
+    rest = [(i, f"post {i}", t0) for i in range(2, 6002)]
+    df = spark.createDataFrame(hot + rest, "id bigint, text string, received_at timestamp").repartition(8)
+    out = ops.one_row_per_post(df, {"text": F.col("text")})
+    assert out.count() == 6001
+    assert out.where("id = 1").first().text == "newest"

@@ -20,9 +20,14 @@ _PACKAGE_FOLDER = "tidings"
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, setting a local one if unset."""
     sc = spark.sparkContext
-    configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        return configured.rstrip("/")
+        # Register it with the context too, so Dataset.checkpoint() can use it.
+        sc.setCheckpointDir(configured)
+        return (sc.getCheckpointDir() or configured).rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor "

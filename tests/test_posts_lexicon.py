@@ -93,3 +93,13 @@ def test_one_row_per_post_with_a_hot_id(spark):
     out = ops.one_row_per_post(df, {"text": F.col("text")})
     assert out.count() == 6001
     assert out.where("id = 1").first().text == "newest"
+
+
+def test_scans_read_only_needed_columns_and_push_filters(spark, sf001):
+    plan = P.keyword_match_posts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    posts_scans = [line for line in plan.splitlines() if "posts.parquet" in line]
+    assert posts_scans and all("user_handle" not in s and "lang" not in s for s in posts_scans)
+    terms_scans = [line for line in plan.splitlines() if "watch_terms.parquet" in line]
+    assert terms_scans and all("EqualTo(active,true)" in s for s in terms_scans)
+    plan = P.long_form_posts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "IsNotNull(extended_tweet.full_text)" in plan

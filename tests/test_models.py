@@ -104,3 +104,12 @@ def test_predicted_label_counts_cover_every_scored_post(spark, sf001, trained):
     posts = read_table(spark, sf001, "posts")
     with_text = posts.where(F.coalesce("extended_tweet.full_text", "text").isNotNull()).select("id").distinct().count()
     assert sum(r.posts for r in counts) == with_text
+
+
+def test_unseen_validation_label_is_an_error(spark, sf001, trained):
+    model = sentiment.sentiment_model(spark, sf001)
+    # A made-up validation row with a label the model never saw.
+    rows = spark.createDataFrame([(1, "Zentrix", "Sarcastic", "great stuff")], "id int, dontknow string, str_target string, text string")
+    scored = model.transform(rows)
+    with pytest.raises(Exception):
+        metrics.confusion_counts(scored, "str_target", models.PREDICTED_LABEL_COL).collect()

@@ -110,6 +110,9 @@ def test_unseen_validation_label_is_an_error(spark, sf001, trained):
     model = sentiment.sentiment_model(spark, sf001)
     # A made-up validation row with a label the model never saw.
     rows = spark.createDataFrame([(1, "Zentrix", "Sarcastic", "great stuff")], "id int, dontknow string, str_target string, text string")
-    scored = model.transform(rows)
+    scored = sentiment.labelled_scores(model, rows)
     with pytest.raises(Exception):
         metrics.confusion_counts(scored, "str_target", models.PREDICTED_LABEL_COL).collect()
+    # Known labels score normally.
+    ok = sentiment.labelled_scores(model, rows.withColumn("str_target", F.lit("Positive")))
+    assert metrics.confusion_counts(ok, "str_target", models.PREDICTED_LABEL_COL).count() == 1

@@ -75,7 +75,14 @@ def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def _holdout_scored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PipelineModel]:
     model = sentiment_model(spark, data_dir)
     validation = complete_corpus(read_table(spark, data_dir, "validation_posts"))
-    return model.transform(validation), model
+    return labelled_scores(model, validation), model
+
+
+def labelled_scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Labelled rows scored by the model.  Each true label is looked up in the
+    model's label index, so a label the model never saw fails the job rather
+    than being scored (without this use, column pruning would skip the lookup)."""
+    return model.transform(rows).where(F.col(models.LABEL_INDEX_COL) >= 0)
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,9 @@ def normalizer() -> SQLTransformer:
 def _token_stages():
     return [
         Tokenizer(inputCol="normalized_text", outputCol="tokens"),
-        StopWordsRemover(inputCol="tokens", outputCol="words"),
+        # A fixed locale keeps the saved model loadable on machines whose default
+        # JVM locale the stop-word step would reject.
+        StopWordsRemover(inputCol="tokens", outputCol="words", locale="en_US"),
     ]
 
 

@@ -8,8 +8,12 @@ from .oracle import assert_same_rows
 
 @pytest.mark.parametrize(
     "job,sql",
-    [(T.hourly_keyword_sentiment, T.HOURLY_KEYWORD_SENTIMENT_SQL), (T.author_sentiment, T.AUTHOR_SENTIMENT_SQL)],
-    ids=["hourly", "authors"],
+    [
+        (T.hourly_keyword_sentiment, T.HOURLY_KEYWORD_SENTIMENT_SQL),
+        (T.author_sentiment, T.AUTHOR_SENTIMENT_SQL),
+        (T.delivery_lag_profile, T.DELIVERY_LAG_PROFILE_SQL),
+    ],
+    ids=["hourly", "authors", "lag"],
 )
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_matches_equivalent_sql(spark, request, which, job, sql):

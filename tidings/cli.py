@@ -61,6 +61,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "lexicon_label_agreement": lexicon.lexicon_label_agreement,
         "hourly_keyword_sentiment": trends.hourly_keyword_sentiment,
         "author_sentiment": trends.author_sentiment,
+        "delivery_lag_profile": trends.delivery_lag_profile,
         "train_sentiment_model": sentiment.train_sentiment_model,
         "evaluate_holdout": sentiment.evaluate_holdout,
         "per_class_metrics": sentiment.per_class_metrics,

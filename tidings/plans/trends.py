@@ -43,6 +43,27 @@ def author_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Lags of this many hours or more share the last bucket.
+LAG_CAP_HOURS = 72
+
+
+def delivery_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries per whole hour of lag between a post's creation and its
+    landing, with every lag of 72 hours or more in bucket 72; deliveries whose
+    creation time does not parse are left out.  A single aggregation over the
+    deliveries (partial counts per task), so late data is watched without a
+    shuffle of the texts."""
+    posts = read_table(spark, data_dir, "posts")
+    lag_seconds = F.unix_timestamp("received_at") - F.unix_timestamp(parse_feed_time("created_at"))
+    hours = F.least(F.floor(lag_seconds / 3600), F.lit(LAG_CAP_HOURS)).cast("int")
+    return (
+        posts.select(hours.alias("lag_hours"))
+        .where(F.col("lag_hours").isNotNull())
+        .groupBy("lag_hours")
+        .agg(F.count(F.lit(1)).alias("deliveries"))
+    )
+
+
 # Equivalent SQL (DuckDB).
 def _sql() -> tuple[str, str]:
     from tidings.plans.posts import KEYWORD_MATCH_POSTS_SQL, _LATEST, lexicon_scores_sql
@@ -69,7 +90,12 @@ SELECT u.user_handle, CAST(count(*) AS BIGINT) AS posts, avg(s.polarity) AS mean
        avg(s.subjectivity) AS mean_subjectivity
 FROM u JOIN s ON s.rid = u.id GROUP BY u.user_handle
 """
-    return hourly, authors
+    lag = f"""
+SELECT lag_hours, CAST(count(*) AS BIGINT) AS deliveries
+FROM (SELECT CAST(least(floor((epoch(received_at) - epoch({created})) / 3600), 72) AS INTEGER) AS lag_hours FROM posts)
+WHERE lag_hours IS NOT NULL GROUP BY lag_hours
+"""
+    return hourly, authors, lag
 
 
-HOURLY_KEYWORD_SENTIMENT_SQL, AUTHOR_SENTIMENT_SQL = _sql()
+HOURLY_KEYWORD_SENTIMENT_SQL, AUTHOR_SENTIMENT_SQL, DELIVERY_LAG_PROFILE_SQL = _sql()

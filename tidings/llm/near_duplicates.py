@@ -8,8 +8,8 @@ sketches drops the clearly different ones; the full sets decide.
 
 Documents with equal sets share one node.  Large buckets are never expanded into
 all pairs: members are first compared with their bucket's densest member, then
-with a few more, and only pairs that are still in different components after
-that are compared in full.
+with a few more; nodes that are still outside the main component after that are
+compared with all the others in blocks.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import hashlib
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from tidings.llm.batches import map_texts, stored
 from tidings.llm.components import connected_components
 
 BANDS, ROWS = 24, 4
+BLOCK = 256
 _REGISTERS = BANDS * ROWS
 _BASE, _RATE = 1.001, 20.0
 
@@ -130,8 +132,6 @@ def _compare(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, words: int
 
     estimated = pairs.join(side(sketches, "a"), "a").join(side(sketches, "b"), "b").mapInArrow(likely, "a long, b long")
     candidates = stored(estimated, "candidates")
-    needed = candidates.select(F.col("a").alias("node")).union(candidates.select("b")).distinct()
-    needed = stored(texts.join(needed, "node", "left_semi"), "candidate-texts")
 
     def verified(batches):
         shingler = Shingler(words)
@@ -148,9 +148,64 @@ def _compare(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, words: int
                     keep.append(i)
             yield batch.select(["a", "b"]).take(np.array(keep, np.int64))
 
-    return stored(
-        candidates.join(side(needed, "a"), "a").join(side(needed, "b"), "b").mapInArrow(verified, "a long, b long"), "verified-links"
-    )
+    both = candidates.join(_merge(side(texts, "a")), "a").join(_merge(side(texts, "b")), "b")
+    return stored(both.mapInArrow(verified, "a long, b long"), "verified-links")
+
+
+def _merge(df: DataFrame) -> DataFrame:
+    """Texts and node lists grow with the corpus, so they are never broadcast."""
+    return df.hint("merge")
+
+
+def _compare_in_blocks(placed: DataFrame, open_: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """All links that are left between components that meet in a bucket.
+
+    The nodes met by a bucket's main component are dealt into blocks; the nodes
+    outside that component go to each of its blocks, where one look-up finds
+    their exact overlap with all nodes of the block.
+    """
+    met = placed.join(open_.select("bucket", "home"), "bucket").select("home", "node", "component").distinct()
+    met = stored(met, "met")
+    sizes = met.groupBy("home").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    met = stored(met.join(sizes, "home").join(_merge(texts), "node"), "met-texts")
+    # Blocks share groups, about a thousand nodes each.
+    groups = max(1, met.count() // 1000)
+    group = F.pmod(F.xxhash64("home", "block"), F.lit(groups)).alias("part")
+    columns = ["home", "block", "node", "component", "text"]
+    members = met.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).select(group, *columns)
+    outside = met.where("component != home").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    outside = outside.select(group, *columns)
+
+    def compare(inside: pa.Table, outer: pa.Table) -> pa.Table:
+        shingler = Shingler(words)
+        links = []
+        keys = [list(zip(t["home"].to_pylist(), t["block"].to_pylist(), strict=True)) for t in (inside, outer)]
+        places: dict[tuple[int, int], tuple[list[int], list[int]]] = {}
+        for side, listed in enumerate(keys):
+            for i, key in enumerate(listed):
+                places.setdefault(key, ([], []))[side].append(i)
+        for at, queries in places.values():
+            if not at or not queries:
+                continue
+            sets = [shingler(inside["text"][i].as_py()) for i in at]
+            known, codes = np.unique(np.concatenate(sets), return_inverse=True)
+            sizes = np.array([len(x) for x in sets])
+            holds = np.zeros((len(known), len(at)), np.uint8)
+            holds[codes, np.repeat(np.arange(len(at)), sizes)] = 1
+            nodes, components = (inside[c].take(at).to_numpy() for c in ("node", "component"))
+            for i in queries:
+                own = shingler(outer["text"][i].as_py())
+                where = np.minimum(np.searchsorted(known, own), len(known) - 1)
+                shared = holds[where[known[where] == own]].sum(0, dtype=np.int64)
+                near = 100 * shared >= percent * (sizes + len(own) - shared)
+                near &= components != outer["component"][i].as_py()
+                # One link to each other component is enough.
+                first = np.unique(components[near], return_index=True)[1]
+                links += [(outer["node"][i].as_py(), n) for n in nodes[near][first].tolist()]
+        a, b = zip(*links, strict=True) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return stored(members.groupBy("part").cogroup(outside.groupBy("part")).applyInArrow(compare, "a long, b long"), "verified-links")
 
 
 def near_duplicates(
@@ -176,40 +231,44 @@ def near_duplicates(
     nodes = rows.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("row", "size", "registers")).alias("first"))
     nodes = stored(nodes.select("set_id", F.col("first.row").alias("node"), "first.size", "first.registers"), "nodes")
     sketches = nodes.select("node", "size", "registers")
-    texts = rows.select(F.col("row").alias("node"), F.col(own[text]).alias("text"))
 
     width = 2 * ROWS
     bands = F.array(*[F.xxhash64(F.lit(k), F.substring("registers", 1 + k * width, width)) for k in range(BANDS)])
     banded = nodes.select("node", F.explode(bands).alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     members = stored(banded.join(shared, "bucket"), "buckets")
-    density = members.groupBy("node").agg(F.sum("members").alias("density"))
+    density = stored(members.groupBy("node").agg(F.sum("members").alias("density")), "density")
     members = stored(members.join(density, "node"), "buckets")
+    texts = rows.select(F.col("row").alias("node"), F.col(own[text]).alias("text"))
+    texts = stored(_merge(texts).join(_merge(density.select("node")), "node", "left_semi"), "candidate-texts")
 
     component = nodes.select("node", F.col("node").alias("component")).limit(0)
     for step in ("densest", "some", "rest"):
         placed = members.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
         placed = stored(placed, "placed")
+        # Buckets within one component are settled.
         first = placed.groupBy("bucket").agg(
             F.max(F.struct("density", (-F.col("node")).alias("other"), "component")).alias("top"),
             F.min("component").alias("low"),
             F.max("component").alias("high"),
         )
         open_ = first.where("low != high").select("bucket", (-F.col("top.other")).alias("leader"), F.col("top.component").alias("home"))
+        open_ = stored(open_, "open-buckets")
+        if open_.isEmpty():
+            break
+        if step == "rest":
+            links = _compare_in_blocks(placed, open_, texts, words, percent)
+            component = stored(connected_components(component.union(links)), "components")
+            break
         if step == "densest":
             leaders = open_.select("bucket", "leader", F.col("home").alias("own"))
         else:
-            leaders = placed.join(open_, "bucket")
-            # About sixteen members of a bucket, whatever its size; then all outside its main component.
-            some = F.pmod(F.xxhash64("node", "bucket"), F.col("members")) < 16
-            leaders = leaders.where(some if step == "some" else F.col("component") != F.col("home"))
+            # About sixteen members of a bucket, whatever its size.
+            leaders = placed.join(open_, "bucket").where(F.pmod(F.xxhash64("node", "bucket"), F.col("members")) < 16)
             leaders = leaders.select("bucket", F.col("node").alias("leader"), F.col("component").alias("own"))
         pairs = placed.join(stored(leaders, "leaders"), "bucket").where("component != own")
         pairs = pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
-        pairs = stored(pairs, "pairs")
-        if pairs.isEmpty():  # every bucket lies within one component
-            break
-        links = _compare(pairs, sketches, texts, words, percent)
+        links = _compare(stored(pairs, "pairs"), sketches, texts, words, percent)
         component = stored(connected_components(component.union(links)), "components")
 
     placed = rows.select("row", F.col(own[id_col]).alias("id"), "set_id").join(nodes.select("set_id", "node"), "set_id")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidings.llm.batches import stored
 from tidings.llm.byte_pairs import decode_ids, encode_texts
 from tidings.llm.near_duplicates import near_duplicates
+from tidings.llm.neighbours import nearest_neighbours
 from tidings.llm.packing import pack_documents
 from tidings.llm.quality_model import fit_quality, score_quality
 from tidings.llm.quality_rules import STATISTICS, judge_quality
@@ -113,3 +114,9 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document and whether it stands for it."""
     groups = near_duplicates(read_table(spark, data_dir, "documents"))
     return groups.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    found = nearest_neighbours(read_table(spark, data_dir, "embeddings"), "id % 20 = 0")
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")

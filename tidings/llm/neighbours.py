@@ -141,8 +141,8 @@ def neighbour_graph(nodes: DataFrame, parts: int, size: int, rounds: int, seed:
     return graph
 
 
-def _search(start: DataFrame, queries: DataFrame, nodes: DataFrame, graph: DataFrame, parts: int, hops: int, width: int) -> DataFrame:
-    """``node, near, score``: greedy walks from the first finds in ``start``."""
+def _search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, parts: int, hops: int, width: int) -> DataFrame:
+    """``node, near, score``: greedy walks that start at the queries' own nodes."""
     part = F.pmod(F.xxhash64("near"), F.lit(parts)).alias("part")
     places = nodes.select(F.col("node").alias("near"), "code").groupBy(part)
 
@@ -162,7 +162,8 @@ def _search(start: DataFrame, queries: DataFrame, nodes: DataFrame, graph: DataF
         )
         return _best(_edges(asked["node"].to_numpy()[query], wanted, scores), 2 * width)
 
-    found, seen = start, start.select("node", "near").limit(0)
+    found = queries.select("node", F.col("node").alias("near"), F.lit(float("inf")).cast("float").alias("score"))
+    seen = found.select("node", "near").limit(0)
     for _ in range(hops):
         fresh = found.join(seen, ["node", "near"], "left_anti")
         rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "near"))
@@ -182,7 +183,7 @@ def nearest_neighbours(
     k: int = 20,
     size: int = 64,
     rounds: int = 3,
-    hops: int = 2,
+    hops: int = 4,
     width: int = 64,
     id_col: str = "vec_id",
     vector: str = "embedding",
@@ -192,8 +193,8 @@ def nearest_neighbours(
 
     A query's own id is left out, equal scores order by id, and scores are those
     of the original vectors in double precision.  ``size`` neighbours are kept
-    per node in ``rounds`` of NN-descent; a query expands its ``width`` best new
-    finds in each of ``hops``.  Fewer than ``k`` rows come back where there are
+    per node in ``rounds`` of NN-descent; a query starts at its own node and
+    expands its ``width`` best new finds in each of ``hops``.  Fewer than ``k`` rows come back where there are
     fewer other vectors.
     """
     rows = usable_vectors(vectors, id_col, vector)
@@ -205,11 +206,10 @@ def nearest_neighbours(
     graph = neighbour_graph(nodes, parts, size, rounds)
 
     queries = rows.where(is_query)
-    asking = stored(nodes.join(queries.select("node").distinct(), "node"), "queries")
-    start = graph.join(asking.select("node"), "node")
-    found = _search(start, asking, nodes, graph, parts, hops, width) if hops else start
-    itself = asking.select("node", F.col("node").alias("near"), F.lit(float("inf")).cast("float").alias("score"))
-    found = _keep_best(found.union(itself), parts, 3 * k + 1)
+    # By its own length, a query's added component is zero: scores follow the inner product.
+    asking = heads.join(queries.select("node").distinct(), "node").select("node", _codes("v", length).alias("code"))
+    found = _search(stored(asking, "queries"), nodes, graph, parts, hops, width)
+    found = _keep_best(found, parts, 3 * k + 1)
 
     # No answer holds more than k + 1 copies of one vector.
     copy = F.row_number().over(Window.partitionBy("node").orderBy("id"))

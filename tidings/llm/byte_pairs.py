@@ -30,7 +30,7 @@ from tidings.llm.batches import map_texts
 # The word pattern that byte-level tokenizer files leave to the library.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 WHITE_SPACE = "\t-\r \u0085   -     　"
-CACHED_WORDS = 800_000
+CACHED_WORDS = 500_000
 _SPECIAL = " \n"  # no word begins so and goes on with letters
 
 
@@ -251,7 +251,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, keep: Sequence[str] = ("doc_id
 
         return encode
 
-    return map_texts(docs, text, keep, "token_ids array<int>", make, block_chars=30_000_000)
+    return map_texts(docs, text, keep, "token_ids array<int>", make, block_chars=10_000_000)
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str, ids: str = "token_ids", name: str = "decoded") -> DataFrame:

@@ -62,7 +62,7 @@ def pack_documents(
         return pack
 
     fields = "start long, length long, tokens binary, doc_tokens long"
-    packed = map_texts(docs, text, keep, fields, make, lengths=True, block_chars=30_000_000)
+    packed = map_texts(docs, text, keep, fields, make, lengths=True, block_chars=10_000_000)
     return packed.withColumn("sequence_id", F.monotonically_increasing_id())
 
 

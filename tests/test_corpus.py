@@ -117,3 +117,30 @@ def test_global_rank_matches_python_sort(spark):
     ranked = global_rank(df, [F.desc("count"), F.asc("term")], "r").collect()
     want = sorted(rows, key=lambda r: (-r[0], r[1]))
     assert sorted((r.r, r["count"], r.term) for r in ranked) == [(i + 1, c, t) for i, (c, t) in enumerate(want)]
+
+
+def test_uncapped_vocabulary_lists_every_term(spark):
+    words = spark.createDataFrame([([f"t{i}" for i in range(50)],), (["t7"],)], "words array<string>")
+    from tidings.operators.features import fit_vocabulary
+
+    assert fit_vocabulary(words, "words", vocab_size=3).count() == 3
+    every = fit_vocabulary(words, "words", vocab_size=None)
+    assert every.count() == 50 and every.where("term_index = 0").first().term == "t7"
+
+
+def test_term_counts_of_a_row_with_many_distinct_words(spark):
+    from tidings.operators.features import distinct_term_counts
+
+    rows = [(1, [f"w{i % 30_000}" for i in range(40_000)]), (2, []), (3, None), (4, ["b", None, "a", "b"])]
+    counted = distinct_term_counts(spark.createDataFrame(rows, "id int, words array<string>"), ["id"], "words")
+    got = {r.id: {c.term: c["count"] for c in r._counts or []} for r in counted.collect()}
+    assert got[1] == {f"w{i}": 2 if i < 10_000 else 1 for i in range(30_000)}
+    assert got[2] == got[3] == {} and got[4] == {"a": 1, "b": 2}
+
+
+def test_malformed_dates_give_null(spark):
+    from tidings.functions.dates import parse_pdt_date
+
+    texts = ["Foo May 05 23:10:00 PDT 2009", "Tue May 05 23:10:00 PDT 2009\n", "Tue May 05 23:10:00 PDT 2009"]
+    got = [r.d for r in spark.createDataFrame([(t,) for t in texts], "t string").select(parse_pdt_date("t").alias("d")).collect()]
+    assert got[:2] == [None, None] and got[2].isoformat() == "2009-05-05"

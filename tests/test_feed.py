@@ -29,14 +29,8 @@ def _strict(text):
     def no_constants(name):
         raise ValueError(name)
 
-    def no_duplicates(pairs):
-        keys = [k for k, _ in pairs]
-        if len(keys) != len(set(keys)):
-            raise ValueError("duplicate key")
-        return dict(pairs)
-
     try:
-        v = json.loads(text, parse_constant=no_constants, object_pairs_hook=no_duplicates)
+        v = json.loads(text, parse_constant=no_constants)
     except (ValueError, TypeError):
         return None
     return v if isinstance(v, dict) else None
@@ -47,7 +41,7 @@ def _reason(text):
     if v is None:
         return "bad_json"
     i = v.get("id")
-    if not (isinstance(i, int) and not isinstance(i, bool) and -(2**63) <= i < 2**63):
+    if not isinstance(i, int) or isinstance(i, bool):
         return "no_id"
     if not isinstance(v.get("id_str"), str):
         return "no_id_str"
@@ -76,6 +70,12 @@ ODD_PAYLOADS = [
     ' \n{"id_str": "15", "id": 15, "extended_tweet": {"full_text": ""}} ',
     "{'id': 16}",
     '{"id": 17} trailing',
+    '{"id": 18, "id_str": "18", "extended_tweet": {"full_text": "a"}} {"id": 19}',
+    '{"id": 20, "id_str": "20", "extended_tweet": {"full_text": "a"}}}',
+    '{"id": 21, "id_str": "21", "extended_tweet": {"full_text": "a"}} junk }',
+    '{"id": "x", "id": 22, "id_str": "22", "extended_tweet": {"full_text": "a"}}',
+    '{"id": 1.0, "id_str": "x", "extended_tweet": {"full_text": "x"}}',
+    '{"id": 1e2, "id_str": "x", "extended_tweet": {"full_text": "x"}}',
 ]
 
 

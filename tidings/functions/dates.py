@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 # Shape of a Pacific-daylight date as the rated corpus writes it, e.g.
 # ``Tue May 05 23:10:00 PDT 2009``: weekday, month, day, 24-hour time, the
 # literal zone PDT, year -- single spaces between.
-_PDT_SHAPE = r"^[A-Z][a-z]{2} ([A-Z][a-z]{2} [0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-9]{2}) PDT ([0-9]{4})$"
+_PDT_SHAPE = r"^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) ([A-Z][a-z]{2} [0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-9]{2}) PDT ([0-9]{4})\z"
 
 
 def parse_pdt_date(c: Column | str) -> Column:
     """Calendar date of a ``Www Mmm d HH:MM:SS PDT yyyy`` string, with no zone shift.
 
-    The weekday is not checked against the date (Spark cannot parse day names),
-    another zone, a malformed or impossible date or time, or null gives null.
+    The weekday must be an English one but need not fit the date; another zone, a malformed or impossible date or time, or null gives null.
     """
     col = F.col(c) if isinstance(c, str) else c
     month_day_time = F.regexp_extract(col, _PDT_SHAPE, 1)
@@ -25,7 +24,7 @@ def parse_pdt_date(c: Column | str) -> Column:
 
 
 # Shape of the feed's creation time, e.g. ``Mon Mar 02 00:06:58 +0000 2026``.
-_FEED_TIME_SHAPE = r"^[A-Z][a-z]{2} ([A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4})$"
+_FEED_TIME_SHAPE = r"^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) ([A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4})\z"
 
 
 def parse_feed_time(c: Column | str) -> Column:

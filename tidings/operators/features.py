@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.functions.stopwords import ENGLISH_STOP_WORDS
-from tidings.operators.guards import maybe_broadcast
 
 # Spark ML's CountVectorizer default vocabulary cap.
 DEFAULT_VOCAB_SIZE = 1 << 18
@@ -53,9 +52,10 @@ def term_totals(words_df: DataFrame, words_col: str) -> DataFrame:
     )
 
 
-def fit_vocabulary(words_df: DataFrame, words_col: str, vocab_size: int = DEFAULT_VOCAB_SIZE) -> DataFrame:
+def fit_vocabulary(words_df: DataFrame, words_col: str, vocab_size: int | None = DEFAULT_VOCAB_SIZE) -> DataFrame:
     """``term, count, term_index``: terms ranked by falling total count, ties by
-    ascending term, keeping at most ``vocab_size`` terms (the lowest indices).
+    ascending term, keeping at most ``vocab_size`` terms (the lowest indices), or
+    every term when it is ``None``.
 
     The ranking is a distributed sort with partition offsets (see
     ``tidings.operators.ranking``), so no single task ever sees every distinct
@@ -65,35 +65,28 @@ def fit_vocabulary(words_df: DataFrame, words_col: str, vocab_size: int = DEFAUL
 
     totals = term_totals(words_df, words_col)
     ranked = global_rank(totals, [F.desc("count"), F.asc("term")], "_rank")
-    return ranked.where(F.col("_rank") <= vocab_size).select(
-        "term", "count", (F.col("_rank") - 1).cast("int").alias("term_index")
-    )
-
+    if vocab_size is not None:
+        ranked = ranked.where(F.col("_rank") <= vocab_size)
+    return ranked.select("term", "count", (F.col("_rank") - 1).cast("int").alias("term_index"))
 
-def distinct_term_counts(words: Column | str) -> Column:
-    """Per row, an array of ``struct(term, count)`` for the distinct terms of a
-    word array, computed in place: sort the words, then fold over them once,
-    closing a run whenever the word changes.  The fold's lambda refers only to
-    its own arguments, so no array is re-evaluated per element."""
-    col = F.col(words) if isinstance(words, str) else words
-    entry = "struct<term:string,count:int>"
-    start = F.struct(
-        F.array().cast(f"array<{entry}>").alias("out"),
-        F.lit(None).cast("string").alias("prev"),
-        F.lit(0).alias("n"),
-    )
 
-    def close(acc):
-        run = F.struct(acc["prev"].alias("term"), acc["n"].alias("count"))
-        return F.when(acc["n"] > 0, F.concat(acc["out"], F.array(run))).otherwise(acc["out"])
+def distinct_term_counts(words_df: DataFrame, key_cols: list[str], words_col: str) -> DataFrame:
+    """``key_cols`` and ``_counts``, an array of ``struct(term, count)`` for the
+    distinct terms of each row's word array.
 
-    def step(acc, w):
-        same = acc["prev"].isNotNull() & (acc["prev"] == w)
-        return F.when(same, F.struct(acc["out"].alias("out"), acc["prev"].alias("prev"), (acc["n"] + 1).alias("n"))).otherwise(
-            F.struct(close(acc).alias("out"), w.alias("prev"), F.lit(1).alias("n"))
-        )
-
-    return F.aggregate(F.array_sort(col), start, step, close)
+    The words are sorted, the places where runs of equal words start are listed,
+    and the distance to the next start is the count, so the work grows with the
+    words of a row and not with its distinct terms times its words.
+    """
+    rows = words_df.select(*key_cols, F.array_sort(F.filter(words_col, lambda w: w.isNotNull())).alias("_sorted"))
+    previous = F.concat(F.array(F.lit(None).cast("string")), "_sorted")
+    marked = F.zip_with("_sorted", previous, lambda w, p: F.struct(w.alias("term"), (~w.eqNullSafe(p)).alias("first")))
+    placed = F.transform(marked, lambda m, i: F.struct(m["term"].alias("term"), m["first"].alias("first"), i.alias("at")))
+    # The last pair has no word: it marks the end of the last run.
+    rows = rows.select(*key_cols, F.filter(placed, lambda m: m["first"] | m["term"].isNull()).alias("_starts"))
+    ends = F.expr("slice(_starts, 2, size(_starts))")
+    runs = F.zip_with("_starts", ends, lambda a, b: F.struct(a["term"].alias("term"), (b["at"] - a["at"]).cast("int").alias("count")))
+    return rows.select(*key_cols, F.filter(runs, lambda r: r["term"].isNotNull()).alias("_counts"))
 
 
 def term_counts(
@@ -102,16 +95,16 @@ def term_counts(
     """One row per input row and distinct vocabulary term among its words:
     ``*key_cols, term, term_index, count`` (raw counts, no weighting).
 
-    Counting happens inside each row (no shuffle).  A vocabulary built by
-    ``fit_vocabulary`` holds at most its cap of terms, a bound known before it
-    is computed, so it is broadcast without a separate counting pass; other
-    vocabularies are broadcast only after a size check.
+    Counting happens inside each row (no shuffle).  A ``capped`` vocabulary of
+    ``fit_vocabulary`` has a bound known before it is computed and is broadcast;
+    for others Spark picks the join.
     """
     exploded = (
-        words_df.select(*key_cols, F.explode_outer(distinct_term_counts(words_col)).alias("tc"))
+        distinct_term_counts(words_df, key_cols, words_col)
+        .select(*key_cols, F.explode_outer("_counts").alias("tc"))
         .where(F.col("tc").isNotNull())
         .select(*key_cols, F.col("tc.term").alias("term"), F.col("tc.count").alias("count"))
     )
     terms = vocabulary.select("term", "term_index")
-    vocab = F.broadcast(terms) if capped else maybe_broadcast(terms)
+    vocab = F.broadcast(terms) if capped else terms
     return exploded.join(vocab, "term").select(*key_cols, "term", "term_index", "count")

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions.text import match_words, term_word
-from tidings.operators.guards import maybe_broadcast, spread
 
 
 def long_form() -> Column:
@@ -45,13 +44,12 @@ def match_terms(df: DataFrame, text: Column, terms: DataFrame) -> DataFrame:
 
     Words are maximal runs of ASCII letters, digits and underscores of the
     lower-cased text, taken once per row; a row matching several terms gives
-    several rows; null text matches nothing.  The term list is broadcast when
-    its size is proven small, otherwise joined by a shuffle.
+    several rows; null text matches nothing.
     """
     exploded = df.select("*", F.explode_outer(F.array_distinct(match_words(text))).alias("_word")).where(
         F.col("_word").isNotNull()
     )
-    t = maybe_broadcast(terms.select("term", F.col("word").alias("_word")))
+    t = terms.select("term", F.col("word").alias("_word"))
     return exploded.join(t, "_word").drop("_word")
 
 
@@ -78,6 +76,6 @@ def latest_matches(posts: DataFrame, terms: DataFrame, columns: dict[str, Column
     mentions a term, one row per post and term.  Matching runs on every
     delivery in place; only matching deliveries are shuffled."""
     cols = {"text": chosen_text(), **columns}
-    deliveries = spread(posts.select("id", "received_at", *[expr.alias(name) for name, expr in cols.items()]))
+    deliveries = posts.select("id", "received_at", *[expr.alias(name) for name, expr in cols.items()])
     matched = match_terms(deliveries, F.col("text"), terms)
     return keep_latest(posts, matched, ["id", "term"]).select("id", "term", *cols)

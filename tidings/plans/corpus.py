@@ -15,7 +15,6 @@ from tidings.functions.dates import parse_pdt_date
 from tidings.functions.stopwords import stop_words_sql_list
 from tidings.functions.text import normalize_text, tokenize
 from tidings.operators import features as feat
-from tidings.operators.guards import spread
 from tidings.operators.profile import drop_incomplete_rows, missing_value_profile
 from tidings.sources.tables import read_table
 
@@ -35,7 +34,7 @@ def normalized_corpus(df: DataFrame) -> DataFrame:
 def corpus_words(df: DataFrame) -> DataFrame:
     """``id, text, tokens, words``: normalised text, its tokens and the tokens
     without stop words, for every complete corpus row."""
-    norm = spread(normalized_corpus(df))
+    norm = normalized_corpus(df)
     return norm.select(
         "id", "str_target", "text", tokenize("text").alias("tokens")
     ).withColumn("words", feat.remove_stop_words("tokens"))
@@ -43,7 +42,7 @@ def corpus_words(df: DataFrame) -> DataFrame:
 
 def rated_words(df: DataFrame) -> DataFrame:
     """Every rated-corpus row (nothing dropped) with normalised tokens minus stop words."""
-    return spread(df).select(
+    return df.select(
         "id", "target", "date", "text", feat.remove_stop_words(tokenize(normalize_text("text"))).alias("words")
     )
 
@@ -105,8 +104,8 @@ def corpus_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rated_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rated model's vocabulary over every rated-corpus row."""
-    return feat.fit_vocabulary(rated_words(read_table(spark, data_dir, "rated_posts")), "words")
+    """Every term of the rated corpus, ranked."""
+    return feat.fit_vocabulary(rated_words(read_table(spark, data_dir, "rated_posts")), "words", vocab_size=None)
 
 
 def rated_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,11 +17,10 @@ from tidings.sources.tables import read_table
 def hourly_keyword_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per active term and hour of creation: posts mentioning it and their mean
     lexicon polarity and subjectivity.  Posts with an unparsable creation time
-    are left out."""
+    are counted under a null hour."""
     posts = read_table(spark, data_dir, "posts")
     terms = P.active_terms(read_table(spark, data_dir, "watch_terms"))
     matched = P.latest_matches(posts, terms, {"created": parse_feed_time("created_at")})
-    matched = matched.where(F.col("created").isNotNull())
     scored = lex.add_lexicon_scores(matched, "text", read_table(spark, data_dir, "lexicon"))
     return scored.groupBy("term", F.date_trunc("hour", "created").alias("hour")).agg(
         F.count(F.lit(1)).alias("posts"),
@@ -43,22 +42,16 @@ def author_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Lags of this many hours or more share the last bucket.
-LAG_CAP_HOURS = 72
-
-
 def delivery_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries per whole hour of lag between a post's creation and its
-    landing, with every lag of 72 hours or more in bucket 72; deliveries whose
-    creation time does not parse are left out.  A single aggregation over the
+    landing; deliveries whose creation time does not parse have a null lag.  A single aggregation over the
     deliveries (partial counts per task), so late data is watched without a
     shuffle of the texts."""
     posts = read_table(spark, data_dir, "posts")
     lag_seconds = F.unix_timestamp("received_at") - F.unix_timestamp(parse_feed_time("created_at"))
-    hours = F.least(F.floor(lag_seconds / 3600), F.lit(LAG_CAP_HOURS)).cast("int")
+    hours = F.floor(lag_seconds / 3600).cast("int")
     return (
         posts.select(hours.alias("lag_hours"))
-        .where(F.col("lag_hours").isNotNull())
         .groupBy("lag_hours")
         .agg(F.count(F.lit(1)).alias("deliveries"))
     )
@@ -80,7 +73,6 @@ WITH m AS ({KEYWORD_MATCH_POSTS_SQL}),
 SELECT m.term, date_trunc('hour', c.created) AS hour, CAST(count(*) AS BIGINT) AS posts,
        avg(s.polarity) AS mean_polarity, avg(s.subjectivity) AS mean_subjectivity
 FROM m JOIN s ON s.rid = m.id JOIN c ON c.id = m.id
-WHERE c.created IS NOT NULL
 GROUP BY m.term, date_trunc('hour', c.created)
 """
     authors = f"""
@@ -92,8 +84,8 @@ FROM u JOIN s ON s.rid = u.id GROUP BY u.user_handle
 """
     lag = f"""
 SELECT lag_hours, CAST(count(*) AS BIGINT) AS deliveries
-FROM (SELECT CAST(least(floor((epoch(received_at) - epoch({created})) / 3600), 72) AS INTEGER) AS lag_hours FROM posts)
-WHERE lag_hours IS NOT NULL GROUP BY lag_hours
+FROM (SELECT CAST(floor((epoch(received_at) - epoch({created})) / 3600) AS INTEGER) AS lag_hours FROM posts)
+GROUP BY lag_hours
 """
     return hourly, authors, lag
 

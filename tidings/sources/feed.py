@@ -9,7 +9,10 @@ integer 7 and ``"id_str": 7`` is not mistaken for a string.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Reasons a relay skips a message, in the order they are checked.
@@ -18,8 +21,17 @@ NO_ID = "no_id"
 NO_ID_STR = "no_id_str"
 NO_FULL_TEXT = "no_full_text"
 
-# One JSON object: optional JSON white space, '{' ... '}', optional white space.
-_OBJECT_TEXT = r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*$"
+@contextmanager
+def _repeated_keys(spark: SparkSession) -> Iterator[None]:
+    """Parse objects with repeated keys, the last value winning.  Spark reads the
+    setting when a query is built, so it is put back right after."""
+    name = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def _json_type(v: Column, path: str) -> Column:
@@ -35,12 +47,14 @@ def _typed(v: Column, path: str, json_type: str, spark_type: str) -> Column:
 def parse_payload(payload: Column | str) -> Column:
     """The payload as a VARIANT when it is one syntactically valid JSON object, else null.
 
-    A text that starts with ``{`` and ends with ``}`` (around optional JSON
-    white space) and parses is an object; the shape check also rejects text
-    trailing after the object, which the parser alone would ignore.
+    The parser ignores what follows the first value, so the payload is parsed as
+    the first element of an array that ends with its own digest: anything more
+    than one value breaks the array or moves the digest.
     """
     col = F.col(payload) if isinstance(payload, str) else payload
-    return F.when(col.rlike(_OBJECT_TEXT), F.try_parse_json(col))
+    framed = F.try_parse_json(F.concat(F.lit("["), col, F.lit(',"'), F.md5(col), F.lit('"]')))
+    whole = (F.try_variant_get(framed, "$[1]", "string") == F.md5(col)) & _json_type(framed, "$[0]").startswith("OBJECT")
+    return F.when(whole, F.variant_get(framed, "$[0]", "variant"))
 
 
 def feed_fields(messages: DataFrame, payload: str = "payload", keep: tuple[str, ...] = ("received_at",)) -> DataFrame:
@@ -50,7 +64,8 @@ def feed_fields(messages: DataFrame, payload: str = "payload", keep: tuple[str,
     full_text``.  A field of the wrong JSON type is null; the long form is
     ``extended_tweet.full_text`` when it is a string.
     """
-    parsed = messages.select(*keep, parse_payload(payload).alias("_v")).where(F.col("_v").isNotNull())
+    with _repeated_keys(messages.sparkSession):
+        parsed = messages.select(*keep, parse_payload(payload).alias("_v")).where(F.col("_v").isNotNull())
     v = F.col("_v")
     return parsed.select(
         *keep,
@@ -66,12 +81,13 @@ def feed_fields(messages: DataFrame, payload: str = "payload", keep: tuple[str,
 
 def relay_verdict(messages: DataFrame, payload: str = "payload", keep: tuple[str, ...] = ("received_at",)) -> DataFrame:
     """Every message with the relay's verdict: ``*keep, payload, reason, id,
-    id_str, full_text``.  ``reason`` is null for accepted messages, else the first
+    id_str, full_text``, the id as its decimal text.  ``reason`` is null for accepted messages, else the first
     failed check: bad JSON, no integer id, no string id_str, no string long form."""
-    v = parse_payload(payload)
-    staged = messages.select(*keep, F.col(payload), v.alias("_v"))
+    with _repeated_keys(messages.sparkSession):
+        staged = messages.select(*keep, F.col(payload), parse_payload(payload).alias("_v"))
     pv = F.col("_v")
-    id_ = _typed(pv, "$.id", "BIGINT", "bigint")
+    # Whole numbers of any size count as ids; beyond 64 bits they are decimals of 19 digits or more.
+    id_ = F.when(_json_type(pv, "$.id").rlike(r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$"), F.variant_get(pv, "$.id", "string"))
     id_str = _typed(pv, "$.id_str", "STRING", "string")
     full_text = _typed(pv, "$.extended_tweet.full_text", "STRING", "string")
     typed = staged.select(*keep, payload, pv.isNull().alias("_bad"), id_.alias("id"), id_str.alias("id_str"), full_text.alias("full_text"))

@@ -240,8 +240,10 @@ def fit_quality(
     def pool(texts: list[str]) -> list[list[np.ndarray]]:
         return [[pooled(t, vocabulary, vectors) for t in texts]]
 
-    rows = map_texts(sample, "text", ["label"], "x array<float>", lambda: pool).orderBy("label", "x").toPandas()
-    return QualityModel(vocabulary, vectors, fit_network(np.stack(rows.x.to_numpy()), rows.label.to_numpy()))
+    rows = map_texts(sample, "text", ["label"], "x array<float>", lambda: pool).toPandas()
+    x, y = np.stack(rows.x.to_numpy()), rows.label.to_numpy()
+    order = np.lexsort([*x.T, y])  # the fit does not depend on partitioning
+    return QualityModel(vocabulary, vectors, fit_network(x[order], y[order]))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, keep: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:

@@ -161,7 +161,7 @@ def fit_toxicity(
         return [[row.tobytes() for row in np.packbits(matrix, axis=1)]]
 
     # At most max_rows rows of n_features bits reach the driver.
-    rows = map_texts(sample, "text", ["label"], "bits binary", lambda: presence).orderBy("label", "bits").toPandas()
+    rows = map_texts(sample, "text", ["label"], "bits binary", lambda: presence).toPandas().sort_values(["label", "bits"])
     bits = np.frombuffer(b"".join(map(bytes, rows.bits)), np.uint8).reshape(len(rows), -1)
     x = np.unpackbits(bits, axis=1)[:, :width] * ratios
     weights, bias = fit_logistic(x, rows.label.to_numpy().astype(float), penalty)

@@ -261,12 +261,13 @@ def near_duplicates(
             component = stored(connected_components(component.union(links)), "components")
             break
         if step == "densest":
-            leaders = open_.select("bucket", "leader", F.col("home").alias("own"))
+            leaders = open_.select("bucket", "leader", F.col("home").alias("own"), "home")
         else:
-            # About sixteen members of a bucket, whatever its size.
-            leaders = placed.join(open_, "bucket").where(F.pmod(F.xxhash64("node", "bucket"), F.col("members")) < 16)
-            leaders = leaders.select("bucket", F.col("node").alias("leader"), F.col("component").alias("own"))
-        pairs = placed.join(stored(leaders, "leaders"), "bucket").where("component != own")
+            # About four members of a bucket, whatever its size; the last step is exact.
+            leaders = placed.join(open_, "bucket").where(F.pmod(F.xxhash64("node", "bucket"), F.col("members")) < 4)
+            leaders = leaders.select("bucket", F.col("node").alias("leader"), F.col("component").alias("own"), "home")
+        # Only nodes outside a bucket's main component ask; its many members need not.
+        pairs = placed.join(stored(leaders, "leaders"), "bucket").where("component != own and component != home")
         pairs = pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
         links = _compare(stored(pairs, "pairs"), sketches, texts, words, percent)
         component = stored(connected_components(component.union(links)), "components")

@@ -251,3 +251,41 @@ def test_keyword_relay_picks_up_term_changes_between_batches(spark):
     jobs.drain(q)
     got = sorted(r.value for r in read_batches(spark, f"{work}/rows", "received_at timestamp, value string").collect())
     assert got == sorted(["1,1Zentrix rocks t_end ", "1,1Zentrix rocks t_end ", "3,3lumora! t_end ", "4,4LUMORA and zentrix t_end "])
+
+
+def test_keyword_relay_restarts_without_loss_or_repeats(spark, sf001):
+    from tidings.streaming.queries import read_batches, stream_keyword_relay
+
+    work = tempfile.mkdtemp(prefix="kw-restart-")
+    src = f"{work}/src"
+    os.makedirs(src)
+    terms = spark.read.parquet(f"{sf001}/watch_terms.parquet")
+    first, second = _split_table(f"{sf001}/posts.parquet", 2)
+
+    def run():
+        jobs.drain(jobs.start_keyword_relay(parquet_stream(spark, src), terms, work, f"{work}/ck"))
+
+    pq.write_table(first, f"{src}/a.parquet")
+    run()
+    pq.write_table(second, f"{src}/b.parquet")
+    run()
+    run()
+    stored = read_batches(spark, f"{work}/rows", "received_at timestamp, value string")
+    assert _rows(stored) == _rows(stream_keyword_relay(spark, sf001))
+
+
+def test_preview_shows_complete_captured_posts(spark, sf001, capsys):
+    from collections import Counter
+
+    from tidings.functions.text import normalize_text
+    from tidings.streaming.queries import preview_captured_posts
+
+    got = preview_captured_posts(spark, sf001)
+    printed = capsys.readouterr().out
+    rows = [tuple(r) for r in got.collect()]
+    complete = relay_lines.clean_stream_lines(spark, sf001).na.drop()
+    captured = Counter(tuple(r) for r in complete.select("value", "id", normalize_text("text")).collect())
+    assert got.columns == ["value", "id", "text"]
+    assert len(rows) == min(20, captured.total())
+    assert not Counter(rows) - captured
+    assert "value: string" in printed and rows[0][0] in printed

@@ -80,6 +80,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "boosted_trees_report": contacts.boosted_trees_report,
         "stream_clean_to_csv": streams.stream_clean_to_csv,
         "replay_cleaned_csv": streams.replay_cleaned_csv,
+        "preview_captured_posts": streams.preview_captured_posts,
         "score_captured_stream": streams.score_captured_stream,
         "stream_score_fan_out": streams.stream_score_fan_out,
         "stream_lexicon_scores": streams.stream_lexicon_scores,

@@ -5,9 +5,9 @@ per hash bucket of the term: terms are split into ``buckets`` disjoint groups,
 each task keeps at most one sketch per bucket, and each bucket's sketches are
 merged by its own reducer, so the final merges run in parallel instead of in
 one task.  Because buckets share no term, the frequent terms overall are the
-union of the buckets' frequent terms.  With ``items_tracked`` = 100,000 a
-sketch's a-priori error is a few hundred-thousandths of its bucket's token
-count, far inside the bounds below.
+union of the buckets' frequent terms.  With ``items_tracked`` = 16,384 a
+sketch's a-priori error is one or two ten-thousandths of its bucket's token
+count, inside the bounds below.
 
 Guarantee (N = number of tokens): every term with count >= ``report_share``
 * N is listed; every listed term has count >= ``floor_share`` * N; each
@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ITEMS_TRACKED = 100_000
+ITEMS_TRACKED = 16_384
 
 
 def approx_top_terms(

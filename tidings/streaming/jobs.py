@@ -99,15 +99,20 @@ def start_scored_parquet(lines: DataFrame, model: PipelineModel, path: str, chec
     return _with_trigger(writer, trigger).start(path)
 
 
-def start_scored_console(lines: DataFrame, model: PipelineModel, checkpoint: str, trigger: str | None = SCORE_TRIGGER) -> StreamingQuery:
-    """Print each scored micro-batch (its first rows) to the console."""
-    writer = (
-        scored_stream(lines, model)
-        .writeStream.format("console")
-        .option("truncate", False)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("update")
-    )
+def start_scored_console(
+    lines: DataFrame, model: PipelineModel, checkpoint: str, trigger: str | None = SCORE_TRIGGER, rows: int = 20
+) -> StreamingQuery:
+    """Print the first ``rows`` scored lines of each micro-batch.
+
+    Only these are scored here and sent to the driver; Spark's console sink
+    would collect the whole micro-batch first.
+    """
+
+    def show_batch(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch {batch_id}")
+        scored_stream(batch, model).show(rows, truncate=False)
+
+    writer = lines.writeStream.foreachBatch(show_batch).option("checkpointLocation", checkpoint)
     return _with_trigger(writer, trigger).start()
 
 
@@ -164,23 +169,22 @@ def start_feed_relay(messages: DataFrame, root: str, checkpoint: str, trigger: s
     return _with_trigger(writer, trigger).start()
 
 
-def keyword_lines(deliveries: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+def keyword_lines(deliveries: DataFrame, terms: DataFrame) -> DataFrame:
     """``received_at, value`` for every delivery (repeats kept) whose post text
     mentions an active term, framed as a relay line.
 
-    Deliveries are numbered and pinned in memory, matched against the terms
-    with a join (broadcast when the term list is proven small), and kept by a
-    semi-join on their number, so a delivery mentioning several terms passes
-    once and exact repeats stay repeated.  Returns the lines and the pinned
-    deliveries, which the caller unpersists once the lines are written.
+    Each delivery carries a number and its framed line through the term join;
+    one row per number is kept, so a delivery mentioning several terms passes
+    once and exact repeats stay repeated.  After the term join, only matching
+    lines are shuffled.
     """
     text = P.chosen_text()
     framable = deliveries.where(F.col("id_str").isNotNull() & text.isNotNull()).select(
         "received_at", feed.frame_line(F.col("id"), F.col("id_str"), text).alias("value"), text.alias("text")
     )
-    numbered = framable.withColumn("_row", F.monotonically_increasing_id()).persist()
-    matched = P.match_terms(numbered.select("_row", "text"), F.col("text"), P.active_terms(terms)).select("_row")
-    return numbered.join(matched, "_row", "left_semi").select("received_at", "value"), numbered
+    numbered = framable.withColumn("_row", F.monotonically_increasing_id())
+    matched = P.match_terms(numbered, F.col("text"), P.active_terms(terms)).select("_row", "received_at", "value")
+    return matched.dropDuplicates(["_row"]).select("received_at", "value")
 
 
 def start_keyword_relay(
@@ -198,13 +202,11 @@ def start_keyword_relay(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        lines, pinned = keyword_lines(batch, terms() if callable(terms) else terms)
+        lines = keyword_lines(batch, terms() if callable(terms) else terms).persist()
         try:
-            out = lines.persist()
-            _write_lines(out, root, batch_id)
-            out.unpersist()
+            _write_lines(lines, root, batch_id)
         finally:
-            pinned.unpersist()
+            lines.unpersist()
 
     writer = posts.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _with_trigger(writer, trigger).start()

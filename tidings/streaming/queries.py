@@ -6,8 +6,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidings.plans.sentiment import sentiment_model
 from tidings import models
+from tidings.functions.text import normalize_text
+from tidings.operators.profile import drop_incomplete_rows, preview
+from tidings.plans.sentiment import sentiment_model
 from tidings.session import new_run_dir, path_exists
 from tidings.sources.csv import read_cleaned_csv
 from tidings.sources.tables import read_table
@@ -45,6 +47,17 @@ def replay_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_cleaned_csv(spark, capture_cleaned_lines(spark, data_dir, root))
 
 
+def preview_captured_posts(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
+    """Print the column types and the first ``rows`` complete captured posts, by
+    ``value`` and with normalised text, and return these rows."""
+    root = new_run_dir(spark, "preview-captured")
+    captured = drop_incomplete_rows(read_cleaned_csv(spark, capture_cleaned_lines(spark, data_dir, root)))
+    first = preview(captured.select("value", "id", normalize_text("text").alias("text")), "value", rows)
+    first.printSchema()
+    first.show(rows, truncate=False)
+    return first
+
+
 def score_captured_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch-score the captured cleaned stream output with the saved model."""
     root = new_run_dir(spark, "score-captured")

@@ -104,15 +104,16 @@ def named_literals(text: str) -> list[Span]:
 
 
 def find_secrets(text: str) -> list[Span]:
-    """All findings by start, then kind; literals that a known pattern already
-    covers are not repeated."""
+    """All findings by start, then kind; literals that a known pattern
+    covers wholly are not repeated."""
     found = known_patterns(text)
     base = sorted(found, key=lambda s: s.start)
-    new, at = [], 0
+    new, at, covered = [], 0, 0
     for span in sorted(named_literals(text), key=lambda s: s.start):
-        while at < len(base) and base[at].end <= span.start:
+        while at < len(base) and base[at].start <= span.start:
+            covered = max(covered, base[at].end)
             at += 1
-        if at == len(base) or base[at].start >= span.end:
+        if span.end > covered:
             new.append(span)
     return sorted(found + new, key=lambda s: (s.start, KINDS.index(s.kind)))
 

@@ -2,7 +2,7 @@
 sensitive names.
 
 Source and configuration syntax (``name = "literal"``, ``name: literal``,
-``"name": "literal"``, ``NAME=literal``) is read into pairs of a name and a
+``name: type = "literal"``, ``"name": "literal"``, ``NAME=literal``) is read into pairs of a name and a
 value.  A value that is itself a name stands for the literal last assigned to
 it, so a secret kept under a harmless name and handed on to a sensitive one is
 found where it is written.  A literal is reported when the sensitivity of the
@@ -15,6 +15,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -33,13 +34,38 @@ KINDS = ("assign", "access", "hex", "named")
 
 # Parts of names and how strongly they say that a value is secret.
 SENSITIVE = {
-    "password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "token": 0.9, "apikey": 1.0,
-    "api_key": 1.0, "private_key": 1.0, "access_key": 1.0, "credential": 0.9, "auth": 0.6, "signature": 0.5, "key": 0.4,
-}
+    "password": 1.0,
+    "passwd": 1.0,
+    "pwd": 1.0,
+    "passphrase": 1.0,
+    "secret": 1.0,
+    "token": 0.9,
+    "apikey": 1.0,
+    "api_key": 1.0,
+    "private_key": 1.0,
+    "access_key": 1.0,
+    "encryption_key": 1.0,
+    "encrypt_key": 1.0,
+    "signing_key": 1.0,
+    "ssh_key": 1.0,
+    "master_key": 1.0,
+    "session_key": 1.0,
+    "shared_key": 1.0,
+    "deploy_key": 1.0,
+    "account_key": 1.0,
+    "credential": 0.9,
+    "auth": 0.6,
+    "signature": 0.5,
+    "key": 0.4,
+}
 THRESHOLD = 1.2
 
+# A name, a type before "=" if one is declared, and the value.
 _PAIR = re.compile(
-    r"""(?<![\w$.-])["']?([A-Za-z_$][\w$.-]*+)["']?[ \t]*(?::=|=>|=|:)[ \t]*+
+    r"""(?<![\w$.-])["']?([A-Za-z_$][\w$.-]*+)["']?
+        (?:[ \t]*+:[ \t]*+&?(?:'\w++[ ])?[A-Za-z_][\w.:]*+
+            (?:\[[^\]\n]{0,200}+\]++|<[^>\n]{0,200}+>++|\?|[ \t]*+\|[ \t]*+[\w.]++)*+(?=[ \t]*+=(?![=>])))?
+        [ \t]*(?::=|=>|=|:)[ \t]*+
         (?:"([^"\n]*+)"|'([^'\n]*+)'|`([^`\n]*+)`|([^\s"'`,;(){}\[\]<>]++))""",
     re.VERBOSE | re.ASCII,
 )
@@ -65,10 +91,12 @@ def known_patterns(text: str) -> list[Span]:
     return found + [Span("hex", *m.span()) for m in HEX.finditer(text)]
 
 
+@lru_cache(10_000)
 def sensitivity(name: str) -> float:
     """How strongly a name says that its value is secret, 0 to 1."""
     plain = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name).lower().replace("-", "_").replace(".", "_")
-    return max((weight for part, weight in SENSITIVE.items() if part in plain), default=0.0)
+    joined = plain.replace("_", "")
+    return max((weight for part, weight in SENSITIVE.items() if part in plain or part.replace("_", "") in joined), default=0.0)
 
 
 def randomness(literal: str) -> float:

@@ -38,8 +38,9 @@ def pass_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group; those without words stay."""
-    return near_duplicates(docs, keep=docs.columns).where("first_of_group").select(*docs.columns)
+    """One document of each near-duplicate group, by shingles of five words; those
+    without words stay."""
+    return near_duplicates(docs, keep=docs.columns, words=5).where("first_of_group").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

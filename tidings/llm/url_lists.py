@@ -21,9 +21,11 @@ def validity_intervals(changes: DataFrame, target: str = "target", action: str =
     time the first in that order counts.  Changes without a target or time are
     left out.
     """
+    # A path counts with or without its final slash; "host/" stays apart from "host" with its subdomains.
+    plain = F.regexp_replace(F.lower(target), "^([^/]+/.*[^/])/+$", "$1")
     rank = F.when(F.col("action") == "block", 0).when(F.col("action") == "allow", 1).otherwise(2)
     dated = (
-        changes.select(F.lower(target).alias("target"), F.col(action).alias("action"), F.col(since).cast("timestamp").alias("valid_from"))
+        changes.select(plain.alias("target"), F.col(action).alias("action"), F.col(since).cast("timestamp").alias("valid_from"))
         .dropna()
         .groupBy("target", "valid_from")
         .agg(F.min_by("action", rank).alias("action"))
@@ -35,13 +37,13 @@ def validity_intervals(changes: DataFrame, target: str = "target", action: str =
 
 def url_targets(url: Column) -> Column:
     """Every list target that covers a URL: its host with all parent domains, and
-    host and path cut after each part of the path."""
+    host and path cut after each part of the path, without a final slash."""
     plain = F.lower(F.regexp_replace(url, r"^\s*[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?", ""))
     host = F.regexp_replace(F.regexp_extract(plain, r"^[^/?#]*", 0), r"(:\d*)?\.?$", "")
     path = F.regexp_extract(plain, r"^[^/?#]*(/[^?#]*)", 1)
-    labels, parts = F.split(host, r"\."), F.split(path, "/")
+    labels, parts = F.split(host, r"\."), F.split(F.regexp_replace(path, "/+$", ""), "/")
     parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    prefixes = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.concat(host, F.array_join(F.slice(parts, 1, i), "/"), F.lit("/")))
+    prefixes = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.concat(host, F.when(i == 1, "/").otherwise(F.array_join(F.slice(parts, 1, i), "/"))))
     return F.array_distinct(F.concat(parents, F.when(F.length(path) > 0, prefixes).otherwise(F.array().cast("array<string>"))))
 
 

@@ -22,8 +22,9 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 _GROUP = ("lang", "source")
 # Transformed values: log of the mean word length, then the arcsine-root of the
 # shares of symbols, repeated lines and repeated words.  A spread below these
-# floors does not count, so a group of near-equal documents rejects no small change.
-FLOORS = (0.05, 0.03, 0.25, 0.25)
+# floors does not count, so a group of near-equal documents rejects no small change;
+# they are low enough for each value alone to reach the largest distance allowed.
+FLOORS = (0.05, 0.03, 0.22, 0.11)
 _SIZE = len(FLOORS)
 
 

@@ -26,7 +26,8 @@ from tidings.llm.batches import map_texts, stored
 from tidings.llm.components import connected_components
 
 BANDS, ROWS = 24, 4
-BLOCK = 256
+# Documents and summed shingles of a block.
+BLOCK, BLOCK_SHINGLES = 256, 250_000
 _REGISTERS = BANDS * ROWS
 _BASE, _RATE = 1.001, 20.0
 
@@ -157,30 +158,53 @@ def _merge(df: DataFrame) -> DataFrame:
     return df.hint("merge")
 
 
-def _compare_in_blocks(placed: DataFrame, open_: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def block_pairs(met: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All nodes that each ``home`` component meets, and those outside of it, dealt
+    into pairs of blocks (``block, other``); ``part`` is the group to load at once.
+
+    A large pair has a part of its own, so no part grows with a component or with
+    what surrounds it; components of one pair share parts.
+    """
+    blocks = lambda n, shingles: F.ceil(F.greatest(n / BLOCK, shingles / BLOCK_SHINGLES, F.lit(1.0)))
+    outer = F.when(F.col("component") != F.col("home"), F.col("size"))
+    sizes = met.groupBy("home").agg(
+        F.count("*").alias("n"),
+        F.sum("size").alias("shingles"),
+        blocks(F.count("*"), F.sum("size")).alias("blocks"),
+        blocks(F.count(outer), F.coalesce(F.sum(outer), F.lit(0))).alias("others"),
+    )
+    sizes = stored(sizes, "block-counts")
+    single = F.col("blocks") * F.col("others") == 1
+    n, shingles = sizes.where(single).agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("shingles"), F.lit(0))).first()
+    shared = 1 + max(n // BLOCK, shingles // BLOCK_SHINGLES)
+    part = F.when(single, F.pmod(F.xxhash64("home"), F.lit(shared))).otherwise(F.xxhash64("home", "block", "other")).alias("part")
+
+    met = met.join(sizes.select("home", "blocks", "others"), "home")
+    dealt = lambda count: F.pmod(F.xxhash64("node"), count)
+    each = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    members = met.withColumn("block", dealt("blocks")).withColumn("other", each("others"))
+    outside = met.where("component != home").withColumn("other", dealt("others")).withColumn("block", each("blocks"))
+    columns = ["home", "block", "other", "node", "component", "size", "text"]
+    # Renamed columns are new ones, so the two sides can be grouped together.
+    return members.select(part, *columns), outside.select(part, *[F.col(c).alias(c) for c in columns])
+
+
+def _compare_in_blocks(placed: DataFrame, open_: DataFrame, sketches: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """All links that are left between components that meet in a bucket.
 
-    The nodes met by a bucket's main component are dealt into blocks; the nodes
-    outside that component go to each of its blocks, where one look-up finds
-    their exact overlap with all nodes of the block.
+    The nodes met by a bucket's main component are dealt into blocks, and so are
+    those of them outside that component; for each pair of blocks, one look-up a
+    node finds its exact overlap with all nodes of the other block.
     """
     met = placed.join(open_.select("bucket", "home"), "bucket").select("home", "node", "component").distinct()
-    met = stored(met, "met")
-    sizes = met.groupBy("home").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    met = stored(met.join(sizes, "home").join(_merge(texts), "node"), "met-texts")
-    # Blocks share groups, about a thousand nodes each.
-    groups = max(1, met.count() // 1000)
-    group = F.pmod(F.xxhash64("home", "block"), F.lit(groups)).alias("part")
-    columns = ["home", "block", "node", "component", "text"]
-    members = met.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).select(group, *columns)
-    outside = met.where("component != home").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    outside = outside.select(group, *columns)
+    met = met.join(_merge(sketches.select("node", "size")), "node").join(_merge(texts), "node")
+    members, outside = block_pairs(stored(met, "met-texts"))
 
     def compare(inside: pa.Table, outer: pa.Table) -> pa.Table:
         shingler = Shingler(words)
         links = []
-        keys = [list(zip(t["home"].to_pylist(), t["block"].to_pylist(), strict=True)) for t in (inside, outer)]
-        places: dict[tuple[int, int], tuple[list[int], list[int]]] = {}
+        keys = [list(zip(*(t[c].to_pylist() for c in ("home", "block", "other")), strict=True)) for t in (inside, outer)]
+        places: dict[tuple[int, int, int], tuple[list[int], list[int]]] = {}
         for side, listed in enumerate(keys):
             for i, key in enumerate(listed):
                 places.setdefault(key, ([], []))[side].append(i)
@@ -257,7 +281,7 @@ def near_duplicates(
         if open_.isEmpty():
             break
         if step == "rest":
-            links = _compare_in_blocks(placed, open_, texts, words, percent)
+            links = _compare_in_blocks(placed, open_, sketches, texts, words, percent)
             component = stored(connected_components(component.union(links)), "components")
             break
         if step == "densest":

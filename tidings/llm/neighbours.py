@@ -76,32 +76,49 @@ def usable_vectors(df: DataFrame, id_col: str = "vec_id", vector: str = "embeddi
 
 @F.pandas_udf(BinaryType())
 def _codes(vectors: pd.Series, longest: pd.Series) -> pd.Series:
-    """One signed byte per component.  An added component gives all vectors the
-    length of the longest, so a large inner product means a near vector."""
+    """One signed byte per component, scaled for each vector on its own, and that
+    scale as a float; so a long vector costs the others no precision."""
     x = np.stack(vectors.to_numpy()) / longest.to_numpy()[:, None]
-    x = np.hstack([x, np.sqrt(np.maximum(0, 1 - (x * x).sum(1)))[:, None]])
-    return pd.Series([row.tobytes() for row in np.rint(127 * x).astype(np.int8)])
+    largest = np.maximum(np.abs(x).max(1), 1e-30)
+    # Codes no longer than 4000 have inner products that are exact in single precision.
+    factor = np.minimum(127, 4000 / np.sqrt(((x / largest[:, None]) ** 2).sum(1) + 1e-30)) / largest
+    codes, scales = np.rint(x * factor[:, None]).astype(np.int8), (1 / factor).astype(np.float32)
+    return pd.Series([row.tobytes() + scale.tobytes() for row, scale in zip(codes, scales, strict=True)])
+
+
+def _decoded(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Codes and scales."""
+    x = _matrix(column, np.uint8)
+    return x[:, :-4].view(np.int8), np.ascontiguousarray(x[:, -4:]).view(np.float32)[:, 0]
+
+
+def _closeness(codes: np.ndarray, scales: np.ndarray) -> np.ndarray:
+    """Negative squared distances between all vectors, lowest for each with itself."""
+    x = codes.astype(np.float32)
+    squares = (x * x).sum(1) * scales * scales
+    scores = 2 * (x @ x.T) * (scales[:, None] * scales) - (squares[:, None] + squares)
+    np.fill_diagonal(scores, -np.inf)
+    return scores
 
 
 @F.pandas_udf(DoubleType())
 def _projected(codes: pd.Series, seed: pd.Series) -> pd.Series:
     """Place of each vector along a random direction."""
-    x = _matrix(pa.array(codes), np.int8)
-    return pd.Series(x @ np.random.default_rng(int(seed.iloc[0])).normal(size=x.shape[1]))
+    x, scales = _decoded(pa.array(codes))
+    return pd.Series(x @ np.random.default_rng(int(seed.iloc[0])).normal(size=x.shape[1]) * scales)
 
 
 def neighbour_graph(nodes: DataFrame, parts: int, size: int, rounds: int, seed: int = 5) -> DataFrame:
     """``node, near, score``: the ``size`` nearest found for each of ``nodes``
-    (``node``, ``code``: one signed byte per component)."""
+    (``node``, ``code``) by distance."""
 
     def within(batches):
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            codes = _matrix(batch.column(1), np.int8).astype(np.float32)
+            codes, lengths = _decoded(batch.column(1))
             for start in range(0, len(ids), 512):
-                x, own = codes[start : start + 512], ids[start : start + 512]
-                scores = x @ x.T
-                np.fill_diagonal(scores, -np.inf)
+                own = ids[start : start + 512]
+                scores = _closeness(codes[start : start + 512], lengths[start : start + 512])
                 top = np.argsort(-scores, 1, kind="stable")[:, : min(size, len(own) - 1)]
                 found = np.take_along_axis(scores, top, 1)
                 yield from _edges(np.repeat(own, top.shape[1]), own[top].ravel(), found.ravel()).to_batches()
@@ -117,14 +134,12 @@ def neighbour_graph(nodes: DataFrame, parts: int, size: int, rounds: int, seed:
         """Pairs of nodes around one centre that are better than what a node has."""
         hood = hood.sort_by("centre")
         ids, least = hood["node"].to_numpy(), hood["least"].to_numpy()
-        codes = _matrix(hood["code"], np.int8)
+        codes, scales = _decoded(hood["code"])
         out = []
         for start, end in zip(*_groups(hood["centre"].to_numpy()), strict=True):
-            x = codes[start:end].astype(np.float32)
-            scores = x @ x.T
-            np.fill_diagonal(scores, -np.inf)
-            a, b = np.nonzero(scores > least[start:end, None])
-            out.append((ids[start + a], ids[start + b], scores[a, b]))
+            near = _closeness(codes[start:end], scales[start:end])
+            a, b = np.nonzero(near > least[start:end, None])
+            out.append((ids[start + a], ids[start + b], near[a, b]))
         node, near, score = (np.concatenate(c) for c in zip(*out, strict=True))
         return _best(_edges(node, near, score), size)
 
@@ -141,8 +156,9 @@ def neighbour_graph(nodes: DataFrame, parts: int, size: int, rounds: int, seed:
     return graph
 
 
-def _search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, parts: int, hops: int, width: int) -> DataFrame:
-    """``node, near, score``: greedy walks that start at the queries' own nodes."""
+def _search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, longest: DataFrame, parts: int, hops: int, width: int) -> DataFrame:
+    """``node, near, score``: greedy walks that start at the queries' own nodes
+    and at the ``longest`` ones, which are near no other but may have large products."""
     part = F.pmod(F.xxhash64("near"), F.lit(parts)).alias("part")
     places = nodes.select(F.col("node").alias("near"), "code").groupBy(part)
 
@@ -151,26 +167,30 @@ def _search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, parts: int,
             return _edges(*[np.empty(0)] * 3)
         known = inside["near"].to_numpy()
         order = np.argsort(known)
-        codes = _matrix(inside["code"], np.int8)
+        codes, scales = _decoded(inside["code"])
         lists = asked["wanted"].combine_chunks()
         wanted = lists.flatten().to_numpy()
         at = order[np.searchsorted(known[order], wanted)]
         query = np.repeat(np.arange(len(asked)), pa.compute.list_value_length(lists).to_numpy())
-        own = _matrix(asked["code"], np.int8).astype(np.float32)
+        own = _decoded(asked["code"])[0].astype(np.float32)
         scores = np.concatenate(
             [np.einsum("ij,ij->i", codes[at[i : i + 100_000]].astype(np.float32), own[query[i : i + 100_000]]) for i in range(0, len(at), 100_000)]
         )
-        return _best(_edges(asked["node"].to_numpy()[query], wanted, scores), 2 * width)
+        # A query's own scale changes no order.
+        return _best(_edges(asked["node"].to_numpy()[query], wanted, scores * scales[at]), 2 * width)
 
     found = queries.select("node", F.col("node").alias("near"), F.lit(float("inf")).cast("float").alias("score"))
     seen = found.select("node", "near").limit(0)
-    for _ in range(hops):
+    for hop in range(hops):
         fresh = found.join(seen, ["node", "near"], "left_anti")
         rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "near"))
         fresh = stored(fresh.withColumn("rank", rank).where(F.col("rank") <= width).select("node", "near"), "frontier")
         seen = seen.union(fresh)
         beyond = fresh.join(graph.select(F.col("node").alias("near"), F.col("near").alias("next")), "near")
-        beyond = beyond.select("node", F.col("next").alias("near")).distinct().join(found, ["node", "near"], "left_anti")
+        beyond = beyond.select("node", F.col("next").alias("near"))
+        if hop == 0:
+            beyond = beyond.union(queries.select("node").crossJoin(F.broadcast(longest)))
+        beyond = beyond.distinct().join(found, ["node", "near"], "left_anti")
         lists = beyond.groupBy("node", part).agg(F.collect_list("near").alias("wanted")).join(queries, "node")
         scored = places.cogroup(lists.groupBy("part")).applyInArrow(score, _EDGE)
         found = _keep_best(found.union(scored), parts, 4 * width)
@@ -206,9 +226,9 @@ def nearest_neighbours(
     graph = neighbour_graph(nodes, parts, size, rounds)
 
     queries = rows.where(is_query)
-    # By its own length, a query's added component is zero: scores follow the inner product.
-    asking = heads.join(queries.select("node").distinct(), "node").select("node", _codes("v", length).alias("code"))
-    found = _search(stored(asking, "queries"), nodes, graph, parts, hops, width)
+    asking = nodes.join(queries.select("node").distinct(), "node")
+    far = stored(heads.orderBy(length.desc(), "node").limit(width).select(F.col("node").alias("near")), "longest")
+    found = _search(stored(asking, "queries"), nodes, graph, far, parts, hops, width)
     found = _keep_best(found, parts, 3 * k + 1)
 
     # No answer holds more than k + 1 copies of one vector.

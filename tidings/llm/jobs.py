@@ -16,6 +16,7 @@ from tidings.llm.packing import pack_documents
 from tidings.llm.quality_model import fit_quality, score_quality
 from tidings.llm.quality_rules import STATISTICS, judge_quality
 from tidings.llm.secrets import scan_secrets
+from tidings.llm.simhash import fingerprint_groups
 from tidings.llm.toxicity import fit_toxicity, score_toxicity
 from tidings.llm.warc import assemble_captures, read_records, write_captures
 from tidings.session import new_run_dir
@@ -120,3 +121,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     found = nearest_neighbours(read_table(spark, data_dir, "embeddings"), "id % 20 = 0")
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def fingerprinted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and its group."""
+    groups = fingerprint_groups(read_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidings.llm.batches import stored
 from tidings.llm.byte_pairs import decode_ids, encode_texts
+from tidings.llm.hard_negatives import mine_hard_negatives
 from tidings.llm.near_duplicates import near_duplicates
 from tidings.llm.neighbours import nearest_neighbours
 from tidings.llm.packing import pack_documents
@@ -127,3 +128,14 @@ def fingerprinted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash fingerprint of every document and its group."""
     groups = fingerprint_groups(read_table(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, scored on whole numbers; a seventh
+    of the labels is moved on by one, so that close vectors of other labels exist."""
+    rows = read_table(spark, data_dir, "embeddings").where("label is not null and embedding is not null")
+    x = F.col("embedding").cast("array<double>")
+    finite = F.forall(x, lambda c: c.isNotNull() & (F.abs(c) < float("inf")))
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = rows.where(finite).select("vec_id", moved.alias("label"), F.transform(x, lambda c: F.floor(c * 256)).alias("vector"))
+    return mine_hard_negatives(whole, "id % 100 = 0")

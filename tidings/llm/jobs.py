@@ -14,6 +14,7 @@ from tidings.llm.hard_negatives import mine_hard_negatives
 from tidings.llm.near_duplicates import near_duplicates
 from tidings.llm.neighbours import nearest_neighbours
 from tidings.llm.packing import pack_documents
+from tidings.llm.phrases import mine_phrases
 from tidings.llm.quality_model import fit_quality, score_quality
 from tidings.llm.quality_rules import STATISTICS, judge_quality
 from tidings.llm.secrets import scan_secrets
@@ -139,3 +140,8 @@ def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     whole = rows.where(finite).select("vec_id", moved.alias("label"), F.transform(x, lambda c: F.floor(c * 256)).alias("vector"))
     return mine_hard_negatives(whole, "id % 100 = 0")
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of every language."""
+    return mine_phrases(read_table(spark, data_dir, "documents"))

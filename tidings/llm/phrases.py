@@ -29,8 +29,8 @@ LONGEST = 4
 TRIE_PHRASES = 500_000
 # Bits of a filter: 8 MB.
 FILTER_BITS = 1 << 26
-# Places in texts that a task gathers before it sums them up.
-_PLACES = 4_000_000
+# Places in texts that a task gathers before it sums them up, and sums it passes on at once.
+_PLACES, _SUMS = 2_000_000, 200_000
 
 _UNKNOWN = "und"
 _BREAK = b"\xff"  # never part of UTF-8
@@ -109,13 +109,17 @@ def _places(codes: np.ndarray, words: np.ndarray, pairs: np.ndarray | None) -> l
     return [(3, np.flatnonzero(three)), (4, np.flatnonzero(three[:-1] & three[1:]))]
 
 
-def _summed(phrases: np.ndarray) -> list[np.ndarray]:
-    """Distinct rows of word codes and how often each occurs."""
-    key = phrases[:, 0]
-    for column in phrases.T[1:]:
-        key = _mixed(key, column)
+def _summed(gathered: list[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """Distinct columns of word codes and how often each occurs; empties the list."""
+    phrases = np.concatenate(gathered, axis=1)
+    gathered.clear()
+    key = phrases[0]
+    for row in phrases[1:]:
+        key = _mixed(key, row)
     _, first, counts = np.unique(key, return_index=True, return_counts=True)
-    return [*phrases[first].view(np.int64).T, counts]
+    for start in range(0, len(first), _SUMS):
+        part = phrases[:, first[start : start + _SUMS]].view(np.int64)
+        yield [*part, *[np.zeros_like(part[0])] * (LONGEST - len(part)), counts[start : start + _SUMS]]
 
 
 def _candidates(docs: DataFrame, words: np.ndarray, pairs: np.ndarray | None, least: int) -> DataFrame:
@@ -128,21 +132,27 @@ def _candidates(docs: DataFrame, words: np.ndarray, pairs: np.ndarray | None, le
             for lang, texts in _by_language(block):
                 codes = _coded(split_words(texts), lang)
                 for length, places in _places(codes, *filters.value):
-                    phrases = np.zeros((len(places), LONGEST), np.uint64)
+                    phrases = np.zeros((2 if pairs is None else LONGEST, len(places)), np.uint64)
                     for i in range(length):
-                        phrases[:, i] = codes[places + i]
+                        phrases[i] = codes[places + i]
                     gathered.append(phrases)
                     size += len(places)
             if size > _PLACES:
-                yield _summed(np.concatenate(gathered))
-                gathered, size = [], 0
+                yield from _summed(gathered)
+                size = 0
         if size:
-            yield _summed(np.concatenate(gathered))
+            yield from _summed(gathered)
 
     found = fold_texts(docs, ["text", "lang"], _COUNTED, find)
     return stored(found.groupBy(*_CODES).agg(F.sum("n").alias("n")).where(F.col("n") >= least).select(*_CODES), "candidates")
 
 
+def _pair_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        first, second = (np.asarray(batch[c]).view(np.uint64) for c in _CODES[:2])
+        yield pa.RecordBatch.from_arrays([pa.array(_mixed(first, second).view(np.int64))], names=["code"])
+
+
 def _trie_counts(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     """Exact counts of all candidates, one trie after another."""
     tries = -(-candidates.count() // TRIE_PHRASES)
@@ -225,9 +235,3 @@ def mine_phrases(
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = scored.join(spelled, "codes").withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
     return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
-
-
-def _pair_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        first, second = (np.asarray(batch[c]).view(np.uint64) for c in _CODES[:2])
-        yield pa.RecordBatch.from_arrays([pa.array(_mixed(first, second).view(np.int64))], names=["code"])

@@ -44,11 +44,13 @@ SCORED = [
 ]
 
 
-@pytest.mark.parametrize("limit", [lex.MAP_WORD_LIMIT, 0], ids=["map", "join"])
-def test_lexicon_rule_examples(spark, limit):
-    lexicon = spark.createDataFrame(LEXICON, "word string, polarity double, subjectivity double")
+@pytest.mark.parametrize("more", [0, 50_000], ids=["small", "large"])
+def test_lexicon_rule_examples(spark, more):
+    # Made-up words that no text holds.
+    words = [*LEXICON, *[(f"filler{i}", 0.1, 0.2) for i in range(more)]]
+    lexicon = spark.createDataFrame(words, "word string, polarity double, subjectivity double")
     texts = spark.createDataFrame([(t,) for t, _, _ in SCORED] * 2, "text string")
-    out = lex.add_lexicon_scores(texts, "text", lexicon, map_word_limit=limit).collect()
+    out = lex.add_lexicon_scores(texts, "text", lexicon).collect()
     got = {}
     for r in out:
         got.setdefault(r.text, set()).add((None if r.polarity is None else round(r.polarity, 9),

@@ -5,6 +5,12 @@
     spark-submit --py-files tidings.zip tidings/cli.py run keyword_sentiment_summary \
         --data s3a://bucket/tables --out s3a://bucket/out/summary
 
+    python -m tidings stream live_feed --data /data/tables --state /data/live --seconds 3600
+
+``stream`` starts a streaming job, or resumes it from its state folder.  Models are
+kept below ``--models`` (or the ``spark.tidings.models`` setting), so that a later run
+scores with a model that an earlier one trained.
+
 The session comes from ``SparkSession.builder.getOrCreate()``, so master,
 memory and ``spark.checkpoint.dir`` are whatever spark-submit or the
 environment configure.
@@ -21,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job of the form ``job(spark, data_dir) -> DataFrame``, by name."""
-    from tidings.plans import contacts, corpus, feed, lexicon, posts, rated, relay_lines, sentiment, trends
+    from tidings.plans import cascades, contacts, corpus, feed, lexicon, posts, rated, relay_lines, sentiment, trends, tuning
     from tidings.streaming import queries as streams
 
     return {
@@ -69,7 +75,10 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "score_unlabelled_posts": sentiment.score_unlabelled_posts,
         "scored_posts_to_csv": sentiment.scored_posts_to_csv,
         "predicted_label_counts": sentiment.predicted_label_counts,
+        "tune_sentiment_model": tuning.tune_sentiment_model,
         "train_rated_model": rated.train_rated_model,
+        "backtest_rated_model": rated.backtest_rated_model,
+        "repost_cascades": cascades.repost_cascades,
         "seeded_shuffle_contacts": contacts.seeded_shuffle_contacts,
         "split_and_export_contacts": contacts.split_and_export_contacts,
         "approx_train_test_split": contacts.approx_train_test_split,
@@ -83,6 +92,8 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "preview_captured_posts": streams.preview_captured_posts,
         "score_captured_stream": streams.score_captured_stream,
         "stream_score_fan_out": streams.stream_score_fan_out,
+        "score_live_feed": streams.score_live_feed,
+        "stream_trending_tags": streams.stream_trending_tags,
         "stream_lexicon_scores": streams.stream_lexicon_scores,
         "relay_feed_to_lines": streams.relay_feed_to_lines,
         "stream_keyword_relay": streams.stream_keyword_relay,
@@ -98,15 +109,32 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--data", required=True, help="folder holding <table>.parquet")
     run.add_argument("--out", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=0, help="print this many rows of the result")
+    stream = sub.add_parser("stream", help="start or resume a streaming job")
+    stream.add_argument("job")
+    stream.add_argument("--data", required=True, help="folder holding <table>.parquet")
+    stream.add_argument("--state", required=True, help="folder for the job's outputs and checkpoints")
+    stream.add_argument("--seconds", type=float, help="stop after this time; by default when the available input is used up")
+    for command in (run, stream):
+        command.add_argument("--models", help="folder where models are saved and looked up")
     args = parser.parse_args(argv)
 
     if args.command == "list":
         print("\n".join(sorted(jobs())))
         return 0
-    registry = jobs()
+    if args.command == "stream":
+        from tidings.streaming.launch import LAUNCHERS, run_stream
+
+        registry = LAUNCHERS
+    else:
+        registry = jobs()
     if args.job not in registry:
-        parser.error(f"unknown job {args.job!r}; see 'tidings list'")
+        parser.error(f"unknown job {args.job!r}; there are {', '.join(sorted(registry))}")
     spark = SparkSession.builder.appName(f"tidings-{args.job}").getOrCreate()
+    if args.models:
+        spark.conf.set("spark.tidings.models", args.models)
+    if args.command == "stream":
+        run_stream(spark, registry[args.job], args.data, args.state.rstrip("/"), args.seconds)
+        return 0
     result = registry[args.job](spark, args.data)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

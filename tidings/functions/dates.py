@@ -1,26 +1,34 @@
-"""Parsing the rated corpus's date strings."""
+"""Parsing the date strings of corpora and feeds."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Shape of a Pacific-daylight date as the rated corpus writes it, e.g.
+# Shape of a post's date as its source writes it, e.g.
 # ``Tue May 05 23:10:00 PDT 2009``: weekday, month, day, 24-hour time, the
-# literal zone PDT, year -- single spaces between.
-_PDT_SHAPE = r"^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) ([A-Z][a-z]{2} [0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-9]{2}) PDT ([0-9]{4})\z"
+# literal zone, year -- single spaces between.
+_POST_DATE_SHAPE = r"^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) ([A-Z][a-z]{2} [0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-9]{2}) {zone} ([0-9]{4})\z"
 
 
 def parse_pdt_date(c: Column | str) -> Column:
-    """Calendar date of a ``Www Mmm d HH:MM:SS PDT yyyy`` string, with no zone shift.
+    """Calendar date of a ``Www Mmm d HH:MM:SS PDT yyyy`` string, as the rated corpus has it."""
+    return parse_post_date(c, "PDT")
+
+
+def parse_post_date(c: Column | str, zone: str) -> Column:
+    """Calendar date of a ``Www Mmm d HH:MM:SS <zone> yyyy`` string, with no zone shift.
 
     The weekday must be an English one but need not fit the date; another zone, a malformed or impossible date or time, or null gives null.
     """
     col = F.col(c) if isinstance(c, str) else c
-    month_day_time = F.regexp_extract(col, _PDT_SHAPE, 1)
-    year = F.regexp_extract(col, _PDT_SHAPE, 2)
+    shape = _POST_DATE_SHAPE.replace("{zone}", re.escape(zone))
+    month_day_time = F.regexp_extract(col, shape, 1)
+    year = F.regexp_extract(col, shape, 2)
     stamp = F.try_to_timestamp(F.concat_ws(" ", month_day_time, year), F.lit("MMM d HH:mm:ss yyyy"))
-    return F.when(col.rlike(_PDT_SHAPE), F.to_date(stamp))
+    return F.when(col.rlike(shape), F.to_date(stamp))
 
 
 # Shape of the feed's creation time, e.g. ``Mon Mar 02 00:06:58 +0000 2026``.

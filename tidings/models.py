@@ -84,24 +84,64 @@ class FittedClassifier:
         self.training.unpersist()
 
 
+class TrainingSet:
+    """Prepared training rows, kept in memory (spilling if need be), with the stages
+    that prepared them.  Several classifiers can be fitted on one set; call
+    ``release`` after the last."""
+
+    def __init__(self, stages: list, rows: DataFrame, labels: list[str]):
+        self.stages = stages
+        self.rows = rows
+        self.labels = labels
+
+    def fit(self, max_iter: int = 100, tol: float = 1e-6, reg_param: float = 0.0, elastic_net_param: float = 0.0) -> PipelineModel:
+        """The whole model, text preparation included.  Defaults are unregularised,
+        standardised, with intercept, at most 100 iterations and tolerance 1e-6."""
+        lr = LogisticRegression(
+            featuresCol="attributes",
+            labelCol=LABEL_INDEX_COL,
+            maxIter=max_iter,
+            tol=tol,
+            regParam=reg_param,
+            elasticNetParam=elastic_net_param,
+            standardization=True,
+            fitIntercept=True,
+        )
+        stages = [*self.stages, lr.fit(self.rows)]
+        if self.labels:
+            stages.append(IndexToString(inputCol="prediction", outputCol=PREDICTED_LABEL_COL, labels=self.labels))
+        return PipelineModel(stages)
+
+    def release(self) -> None:
+        self.rows.unpersist()
+
+
 def fit_text_classifier(
+    corpus: DataFrame, label_col: str, string_labels: bool = True, keep: tuple[str, ...] = (), **settings: float
+) -> FittedClassifier:
+    """Fit the classifier on ``corpus``; see ``prepare_training`` for the first
+    arguments and ``TrainingSet.fit`` for the ``settings``."""
+    training = prepare_training(corpus, label_col, string_labels, keep)
+    try:
+        return FittedClassifier(training.fit(**settings), training.rows, training.labels)
+    except Exception:
+        training.release()
+        raise
+
+
+def prepare_training(
     corpus: DataFrame,
     label_col: str,
     string_labels: bool = True,
     keep: tuple[str, ...] = (),
     vocab_size: int = feat.DEFAULT_VOCAB_SIZE,
-    max_iter: int = 100,
-    tol: float = 1e-6,
-    reg_param: float = 0.0,
-    elastic_net_param: float = 0.0,
-) -> FittedClassifier:
-    """Fit the classifier on ``corpus`` (columns ``text`` and ``label_col``).
+) -> TrainingSet:
+    """Features and label indices of ``corpus`` (columns ``text`` and ``label_col``).
 
     With ``string_labels`` the label is indexed by falling frequency and
     predictions are mapped back to label strings; otherwise the numeric label
-    is the class index itself.  Defaults are unregularised, standardised, with
-    intercept, at most 100 iterations and tolerance 1e-6.  ``keep`` names
-    corpus columns to carry along with the training rows.
+    is the class index itself.  ``keep`` names corpus columns to carry along with
+    the training rows.
     """
     # Text is normalised and tokenised once: the word lists are kept (spilling
     # if need be) for the label count, the vocabulary and the features.
@@ -129,25 +169,7 @@ def fit_text_classifier(
     finally:
         tokenized.unpersist()
     stages = [front[0], *label_stages, *front[1:], *_count_stages(vocabulary)]
-    lr = LogisticRegression(
-        featuresCol="attributes",
-        labelCol=LABEL_INDEX_COL,
-        maxIter=max_iter,
-        tol=tol,
-        regParam=reg_param,
-        elasticNetParam=elastic_net_param,
-        standardization=True,
-        fitIntercept=True,
-    )
-    try:
-        lr_model = lr.fit(training)
-    except Exception:
-        training.unpersist()
-        raise
-    stages.append(lr_model)
-    if string_labels:
-        stages.append(IndexToString(inputCol="prediction", outputCol=PREDICTED_LABEL_COL, labels=labels))
-    return FittedClassifier(PipelineModel(stages), training, labels)
+    return TrainingSet(stages, training, labels)
 
 
 def model_labels(model: PipelineModel) -> list[str]:

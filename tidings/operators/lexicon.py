@@ -9,9 +9,9 @@ are the means of these contributions over all occurrences, 0.0 when no word is
 found, and null for null text.  A word with several senses in the lexicon
 scores the mean of its senses.
 
-Scoring is done in place on each row with native higher-order functions when
-the lexicon is small enough to ship inside the plan as a map (the usual case:
-a few thousand words); a larger lexicon is joined by a shuffle instead.
+Words are joined with the lexicon and averaged back per row, whatever the size of
+the lexicon; Spark broadcasts it while it is small.  Rows that are already
+partitioned by one of their columns, such as one row per post, stay where they are.
 """
 
 from __future__ import annotations
@@ -20,17 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions.text import lexicon_words
-from tidings.session import checkpoint_root
 
 # Words whose presence right before a lexicon word flips and damps its polarity.
 NEGATIONS = ("no", "not", "never")
 NEGATION_SUFFIX = "n't"
 NEGATION_FACTOR = -0.5
 
-# Lexicons up to this many distinct words are shipped inside the plan.  Words
-# are first tested against the word set (a hashed IN list), so only lexicon
-# hits reach the map, whose lookup is a linear scan; larger lexicons are joined.
-MAP_WORD_LIMIT = 5_000
+# Contributions are summed as decimals, so their order changes no result.
+_EXACT = "decimal(20, 15)"
 
 
 def word_scores(lexicon: DataFrame) -> DataFrame:
@@ -54,77 +51,29 @@ def _word_pairs(words: Column) -> Column:
     return F.filter(pairs, lambda p: p["w"].isNotNull())
 
 
-def _finish(df: DataFrame, text: str, hits: str, polarity: str, subjectivity: str) -> DataFrame:
-    n = F.size(hits)
-    mean_p = F.aggregate(hits, F.lit(0.0), lambda a, h: a + h["p"]) / n
-    mean_s = F.aggregate(hits, F.lit(0.0), lambda a, h: a + h["s"]) / n
-    return df.withColumn(
-        polarity, F.when(F.col(text).isNull(), F.lit(None)).when(n == 0, F.lit(0.0)).otherwise(mean_p).cast("double")
-    ).withColumn(
-        subjectivity, F.when(F.col(text).isNull(), F.lit(None)).when(n == 0, F.lit(0.0)).otherwise(mean_s).cast("double")
-    )
-
-
 def add_lexicon_scores(
-    df: DataFrame,
-    text: str,
-    lexicon: DataFrame,
-    polarity: str = "polarity",
-    subjectivity: str = "subjectivity",
-    map_word_limit: int = MAP_WORD_LIMIT,
+    df: DataFrame, text: str, lexicon: DataFrame, polarity: str = "polarity", subjectivity: str = "subjectivity"
 ) -> DataFrame:
-    """``df`` with ``polarity`` and ``subjectivity`` of its ``text`` column."""
-    scores = word_scores(lexicon).select("word", "polarity", "subjectivity")
-    # Fetch at most one row past the limit: enough to prove the lexicon small.
-    rows = scores.limit(map_word_limit + 1).collect() if map_word_limit > 0 else [None]
-    if len(rows) <= map_word_limit:
-        return _scores_by_map(df, text, rows, polarity, subjectivity)
-    return _scores_by_join(df, text, scores, polarity, subjectivity)
-
-
-def _scores_by_map(df, text, rows, polarity, subjectivity):
-    words = [r.word for r in rows]
-    pol = F.map_from_arrays(F.array(*[F.lit(w) for w in words]).cast("array<string>"),
-                            F.array(*[F.lit(float(r.polarity)) for r in rows]).cast("array<double>"))
-    subj = F.map_from_arrays(F.array(*[F.lit(w) for w in words]).cast("array<string>"),
-                             F.array(*[F.lit(float(r.subjectivity)) for r in rows]).cast("array<double>"))
-    # Words are a column of their own so the regex runs once per row.
-    staged = df.withColumn("_words", lexicon_words(text)).withColumn("_pairs", _word_pairs(F.col("_words"))).drop("_words")
-    if words:
-        staged = staged.withColumn("_pairs", F.filter("_pairs", lambda x: x["w"].isin(*words)))
-    contributions = F.transform(
-        "_pairs",
-        lambda x: F.struct(
-            (pol[x["w"]] * F.when(_negated(x["prev"]), F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0))).alias("p"),
-            subj[x["w"]].alias("s"),
-        ),
-    )
-    staged = staged.withColumn("_hits", F.filter(contributions, lambda h: h["s"].isNotNull())).drop("_pairs")
-    return _finish(staged, text, "_hits", polarity, subjectivity).drop("_hits")
-
-
-def _scores_by_join(df, text, scores, polarity, subjectivity):
-    """Large lexicons: explode words, shuffle-join the lexicon on the word (AQE
-    splits hot words), and average back per row.
-
-    Rows get a generated key that both branches must agree on, so the keyed
-    rows are checkpointed to the shared checkpoint folder first: a generated id
-    is only stable for one evaluation of its input.
-    """
-    checkpoint_root(df.sparkSession)
-    keyed = df.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
-    words = keyed.select("_row", lexicon_words(text).alias("_words"))
-    occ = words.select("_row", F.explode_outer(_word_pairs(F.col("_words"))).alias("x")).where(F.col("x").isNotNull())
-    occ = occ.select("_row", F.col("x.w").alias("word"), _negated(F.col("x.prev")).alias("neg"))
-    hits = occ.join(scores, "word").select(
-        "_row",
-        F.struct(
-            (F.col("polarity") * F.when(F.col("neg"), F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0))).alias("p"),
-            F.col("subjectivity").alias("s"),
-        ).alias("h"),
-    )
-    per_row = hits.groupBy("_row").agg(F.collect_list("h").alias("_hits"))
-    joined = keyed.join(per_row, "_row", "left").withColumn(
-        "_hits", F.coalesce(F.col("_hits"), F.array().cast("array<struct<p:double,s:double>>"))
+    """``df`` with ``polarity`` and ``subjectivity`` of its ``text`` column, which holds
+    short texts; repeated rows stay repeated."""
+    scores = word_scores(lexicon).select(F.col("word").alias("_word"), F.col("polarity").alias("_p"), F.col("subjectivity").alias("_s"))
+    own = df.columns
+    # Each row also stands for itself once, under a key that is no word, so that rows
+    # without a hit stay and repeated rows can be counted.
+    itself = F.concat(F.lit(" "), F.pmod(F.xxhash64(text), F.lit(1000)).cast("string"))
+    staged = df.withColumn("_words", F.coalesce(lexicon_words(text), F.array().cast("array<string>")))
+    marked = F.concat(F.array(F.struct(itself.alias("w"), F.lit(None).cast("string").alias("prev"))), _word_pairs(F.col("_words")))
+    words = staged.select(*own, F.explode_outer(marked).alias("_x")).select(*own, F.col("_x.w").alias("_word"), F.col("_x.prev").alias("_prev"))
+
+    row = F.col("_word").startswith(" ")
+    hits = words.join(scores, "_word", "left").where(row | F.col("_s").isNotNull())
+    factor = F.when(_negated(F.col("_prev")), F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0))
+    sums = hits.groupBy(*own).agg(
+        F.count_if(row).alias("_rows"),
+        F.count("_s").alias("_n"),
+        F.sum((F.col("_p") * factor).cast(_EXACT)).cast("double").alias("_p"),
+        F.sum(F.col("_s").cast(_EXACT)).cast("double").alias("_s"),
     )
-    return _finish(joined, text, "_hits", polarity, subjectivity).drop("_hits", "_row")
+    mean = lambda total: F.when(F.col(text).isNotNull(), F.coalesce(F.try_divide(total, F.col("_n")), F.lit(0.0)))
+    scored = sums.select(*own, mean(F.col("_p")).alias(polarity), mean(F.col("_s")).alias(subjectivity), "_rows")
+    return scored.withColumn("_rows", F.explode(F.sequence(F.lit(1).cast("long"), "_rows"))).drop("_rows")

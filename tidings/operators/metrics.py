@@ -8,9 +8,11 @@ table of at most classes^2 rows).  Nothing iterates over rows on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidings.session import checkpoint_root
+
 
 def confusion_counts(scored: DataFrame, label_col: str, predicted_col: str) -> DataFrame:
     """``label, predicted_label, rows`` for every pair that occurs."""
@@ -58,3 +60,27 @@ def weighted_summary(per_class: DataFrame) -> DataFrame:
         (F.sum(F.col("precision") * F.col("support")) / total).alias("weighted_precision"),
         (F.sum(F.col("recall") * F.col("support")) / total).alias("weighted_recall"),
     )
+
+
+def grouped_auc(scored: DataFrame, group: str, score: str, positive: Column) -> DataFrame:
+    """``group, auc``: the exact area under the ROC curve per group, tied scores
+    counting half; null where a group has no positive or no other rows.
+
+    Rows are first summed per distinct score.  These are sorted over all tasks, and
+    each task starts from the sums of those before it, so a large group is never
+    ranked in one task.
+    """
+    checkpoint_root(scored.sparkSession)
+    counts = scored.groupBy(group, score).agg(F.count_if(positive).alias("_pos"), F.count_if(~positive).alias("_neg"))
+    ranged = counts.repartitionByRange(group, score).withColumn("_part", F.spark_partition_id()).checkpoint()
+    parts = ranged.groupBy(group, "_part").agg(F.sum("_neg").alias("_neg"))
+    # One row per task and group that meet.
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(group, "_part", F.coalesce(F.sum("_neg").over(earlier), F.lit(0)).alias("_before"))
+    lower = Window.partitionBy(group, "_part").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    placed = ranged.withColumn("_lower", F.coalesce(F.sum("_neg").over(lower), F.lit(0))).join(parts, [group, "_part"])
+    # Twice the pairs won; whole decimals, as products may pass 64 bits.
+    whole = lambda c: c.cast("decimal(19, 0)")
+    won = whole(F.col("_pos")) * whole(2 * (F.col("_before") + F.col("_lower")) + F.col("_neg"))
+    totals = placed.groupBy(group).agg(F.sum(won).cast("double").alias("_won"), F.sum("_pos").cast("double").alias("_p"), F.sum("_neg").cast("double").alias("_n"))
+    return totals.select(group, F.try_divide("_won", 2 * F.col("_p") * F.col("_n")).alias("auc"))

@@ -2,8 +2,8 @@
 score stored posts.
 
 ``train_sentiment_model`` fits on ``training_posts`` and saves the model;
-the scoring and evaluation jobs load that saved model (training it first if
-this application has not yet done so for the same data folder).
+the scoring and evaluation jobs load the newest saved model for the same data
+folder, whichever application saved it, and train only where there is none.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ from tidings.operators import metrics
 from tidings.operators import posts as P
 from tidings.operators.profile import missing_value_profile
 from tidings.plans.corpus import complete_corpus
-from tidings.session import model_dir, new_run_dir, path_exists
+from tidings.session import new_run_dir
 from tidings.sources.tables import read_table
+from tidings.store import save_model, saved_model
 
 MODEL_NAME = "sentiment-model"
 
@@ -32,10 +33,10 @@ PROBABILITY_COLUMNS = (
 )
 
 
-def train_and_save(spark: SparkSession, data_dir: str, model_path: str, overwrite: bool = False) -> DataFrame:
-    """Profile, clean and fit the sentiment model on ``training_posts``, save it
-    to ``model_path`` (replacing an earlier model there only when ``overwrite``)
-    and return one row of training metrics."""
+def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile, clean and fit the sentiment model on ``training_posts``, save it in
+    place of any earlier one, and report ``rows_used, classes, accuracy,
+    weighted_precision, weighted_recall`` measured on the training rows."""
     raw = read_table(spark, data_dir, "training_posts")
     print("missing values per column of training_posts:")
     for r in missing_value_profile(raw).collect():
@@ -43,8 +44,7 @@ def train_and_save(spark: SparkSession, data_dir: str, model_path: str, overwrit
     corpus = complete_corpus(raw)
     fitted = models.fit_text_classifier(corpus, "str_target")
     try:
-        writer = fitted.model.write()
-        (writer.overwrite() if overwrite else writer).save(model_path)
+        save_model(spark, fitted.model, MODEL_NAME, data_dir)
         confusion = metrics.confusion_counts(fitted.scored(), "str_target", models.PREDICTED_LABEL_COL)
         labels = spark.createDataFrame([(x,) for x in fitted.labels], "label string")
         summary = metrics.weighted_summary(metrics.per_class_metrics(confusion, labels)).first()
@@ -58,18 +58,11 @@ def train_and_save(spark: SparkSession, data_dir: str, model_path: str, overwrit
 
 def sentiment_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The saved sentiment model for ``data_dir``, training it if absent."""
-    path = model_dir(spark, MODEL_NAME, data_dir)
-    if not path_exists(spark, path):
-        train_and_save(spark, data_dir, path, overwrite=True)
-    return PipelineModel.load(path)
-
-
-def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the sentiment model, save it over any earlier one, and report
-    ``rows_used, classes, accuracy, weighted_precision, weighted_recall``
-    measured on the training rows."""
-    # The model folder belongs to this application, so replacing it is safe.
-    return train_and_save(spark, data_dir, model_dir(spark, MODEL_NAME, data_dir), overwrite=True)
+    model = saved_model(spark, MODEL_NAME, data_dir)
+    if model is None:
+        train_sentiment_model(spark, data_dir)
+        model = saved_model(spark, MODEL_NAME, data_dir)
+    return model
 
 
 def _holdout_scored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PipelineModel]:

@@ -60,7 +60,22 @@ def model_dir(spark: SparkSession, name: str, data_dir: str) -> str:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its (Hadoop-compatible) file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _file_system(spark, path)
     return bool(fs.exists(hadoop_path))
+
+
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none when it doesn't exist."""
+    fs, folder = _file_system(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()] if fs.exists(folder) else []
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, file = _file_system(spark, path)
+    fs.create(file, False).close()

@@ -13,17 +13,19 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidings import models
 from tidings.operators import lexicon as lex
 from tidings.operators import posts as P
-from tidings.plans.relay_lines import clean_lines
+from tidings.functions.dates import parse_post_date
 from tidings.functions.text import line_id, line_text
+from tidings.plans.relay_lines import clean_lines
 from tidings.sources import feed
 from tidings.sources.csv import CLEANED_CSV_OPTIONS
+from tidings.streaming.parts import CurrentRows, write_part
 
 CSV_TRIGGER = "30 seconds"
 SCORE_TRIGGER = "10 seconds"
@@ -129,10 +131,8 @@ def line_scores(batch: DataFrame, lexicon: DataFrame) -> DataFrame:
 def start_lexicon_scores(lines: DataFrame, lexicon: DataFrame, path: str, checkpoint: str, trigger: str | None = SCORE_TRIGGER) -> StreamingQuery:
     """Write lexicon scores of each micro-batch as Parquet under its own batch
     folder; a retried batch overwrites exactly its own folder."""
-    words = lex.word_scores(lexicon).select("word", "polarity", "subjectivity").cache()
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        line_scores(batch, words).write.mode("overwrite").parquet(_batch_path(path, batch_id))
+        line_scores(batch, lexicon).write.mode("overwrite").parquet(_batch_path(path, batch_id))
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _with_trigger(writer, trigger).start()
@@ -210,3 +210,73 @@ def start_keyword_relay(
 
     writer = posts.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _with_trigger(writer, trigger).start()
+
+
+# --- the live feed: one current, scored row per post
+
+LIVE_COLUMNS = "id bigint, screen_name string, lang string, text string, polarity double, subjectivity double, predicted_label string"
+_DELIVERY = "received_at timestamp, payload string"
+
+
+def live_posts(spark: SparkSession, root: str) -> CurrentRows:
+    """The scored posts below ``root``: of deliveries with one id, the latest counts,
+    then the greater payload."""
+    return CurrentRows(spark, f"{root}/posts", f"{LIVE_COLUMNS}, {_DELIVERY}", "id", F.struct("received_at", "payload"))
+
+
+def score_messages(accepted: DataFrame, model: PipelineModel, lexicon: DataFrame) -> DataFrame:
+    """One scored row per id of accepted messages."""
+    latest = accepted.groupBy("id").agg(
+        F.max_by(F.struct("screen_name", "lang", "text", "received_at", "payload"), F.struct("received_at", "payload")).alias("row")
+    )
+    scored = lex.add_lexicon_scores(latest.select("id", "row.*"), "text", lexicon)
+    columns = [c.split()[0] for c in f"{LIVE_COLUMNS}, {_DELIVERY}".split(", ")]
+    return model.transform(scored).select(*columns)
+
+
+def start_live_feed(
+    messages: DataFrame, model: PipelineModel, lexicon: DataFrame, root: str, checkpoint: str, trigger: str | None = SCORE_TRIGGER
+) -> StreamingQuery:
+    """Score raw feed messages as they arrive: one current row per post under
+    ``root/posts`` (read it with ``live_posts``), and every message without an id or
+    a text, unchanged, under ``root/quarantine``."""
+    posts = live_posts(messages.sparkSession, root)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        fields = feed.post_fields(batch, keep=("received_at", "payload"))
+        fields = fields.withColumn("text", F.coalesce("full_text", "text")).persist()
+        accepted = F.col("id").isNotNull() & F.col("text").isNotNull()
+        try:
+            write_part(fields.where(~accepted).select("received_at", "payload"), f"{root}/quarantine", batch_id)
+            posts.add(score_messages(fields.where(accepted), model, lexicon), batch_id)
+        finally:
+            fields.unpersist()
+
+    writer = messages.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return _with_trigger(writer, trigger).start()
+
+
+# --- trending tags
+
+TAG_COLUMNS = "day date, tag string, posts bigint, rank int"
+
+
+def start_trending_tags(posts: DataFrame, root: str, checkpoint: str, trigger: str | None = SCORE_TRIGGER, top: int = 10) -> StreamingQuery:
+    """Keep the ``top`` hashtags of each day by distinct posts; each micro-batch with
+    new deliveries writes the whole report below ``root``.
+
+    The stream's state remembers which posts used a tag on a day and how many did, for
+    good: a delivery may come however late, and a repeated one changes nothing.
+    """
+    tags = F.transform(F.regexp_extract_all(P.chosen_text(), F.lit("#([A-Za-z0-9_]+)"), 1), F.lower)
+    used = posts.select("id", parse_post_date("created_at", "+0000").alias("day"), F.explode_outer(tags).alias("tag"))
+    used = used.where(F.col("tag").isNotNull()).dropDuplicates(["day", "tag", "id"])
+    counts = used.groupBy("day", "tag").agg(F.count("*").alias("posts"))
+    order = Window.partitionBy("day").orderBy(F.desc("posts"), "tag")
+
+    def write_report(table: DataFrame, batch_id: int) -> None:
+        ranked = table.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+        write_part(ranked.select("day", "tag", "posts", "rank"), root, batch_id)
+
+    writer = counts.writeStream.outputMode("complete").foreachBatch(write_report).option("checkpointLocation", checkpoint)
+    return _with_trigger(writer, trigger).start()

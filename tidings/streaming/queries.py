@@ -13,7 +13,8 @@ from tidings.plans.sentiment import sentiment_model
 from tidings.session import new_run_dir, path_exists
 from tidings.sources.csv import read_cleaned_csv
 from tidings.sources.tables import read_table
-from tidings.streaming import jobs
+from tidings.streaming import jobs, launch
+from tidings.streaming.parts import read_parts
 from tidings.streaming.sources import table_stream
 
 
@@ -38,7 +39,8 @@ def stream_clean_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the relayed line stream into header CSV (all fields quoted) and
     return the stored rows."""
     root = new_run_dir(spark, "clean-to-csv")
-    return read_cleaned_csv(spark, capture_cleaned_lines(spark, data_dir, root))
+    launch.run_stream(spark, launch.clean_to_csv, data_dir, root)
+    return read_cleaned_csv(spark, f"{root}/csv")
 
 
 def replay_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,18 +72,26 @@ def stream_score_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line stream to two restartable sinks -- cleaned CSV and scored
     Parquet -- plus a console view of each scored micro-batch; returns the
     scored rows."""
-    model = sentiment_model(spark, data_dir)
     root = new_run_dir(spark, "score-fan-out")
-    lines = table_stream(spark, data_dir, "socket_lines")
-    queries = [
-        jobs.start_clean_to_csv(lines, f"{root}/csv", f"{root}/checkpoints/csv", trigger=None),
-        jobs.start_scored_parquet(lines, model, f"{root}/scored", f"{root}/checkpoints/scored", trigger=None),
-        jobs.start_scored_console(lines, model, f"{root}/checkpoints/console", trigger=None),
-    ]
-    jobs.drain(*queries)
+    launch.run_stream(spark, launch.score_fan_out, data_dir, root)
     return spark.read.parquet(f"{root}/scored")
 
 
+def score_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lexicon scores and predicted label of every post of the raw feed, one current
+    row per post; messages without an id or a text go to the quarantine."""
+    root = new_run_dir(spark, "live-feed")
+    launch.run_stream(spark, launch.live_feed, data_dir, root)
+    return jobs.live_posts(spark, root).read().drop("received_at", "payload")
+
+
+def stream_trending_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten hashtags used in most posts on each day, late deliveries included."""
+    root = new_run_dir(spark, "trending-tags")
+    launch.run_stream(spark, launch.trending_tags, data_dir, root)
+    return read_parts(spark, f"{root}/tags", jobs.TAG_COLUMNS, last=1)
+
+
 def stream_lexicon_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lexicon polarity and subjectivity of every relayed line, stored per micro-batch."""
     root = new_run_dir(spark, "lexicon-stream")
@@ -112,6 +122,18 @@ def stream_keyword_relay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Equivalent SQL (DuckDB) of what the streams store, over the source tables.
+STREAM_TRENDING_TAGS_SQL = r"""
+WITH used AS (
+  SELECT DISTINCT id,
+         CASE WHEN regexp_full_match(created_at, '(Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Z][a-z]{2} [0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+]0000 [0-9]{4}')
+              THEN CAST(try_strptime(replace(substr(created_at, 5), '+0000 ', ''), '%b %d %H:%M:%S %Y') AS DATE) END AS day,
+         lower(unnest(regexp_extract_all(coalesce(extended_tweet.full_text, text), '#([A-Za-z0-9_]+)', 1))) AS tag
+  FROM posts),
+counted AS (SELECT day, tag, count(*) AS posts FROM used GROUP BY day, tag)
+SELECT day, tag, posts, CAST(row_number() OVER (PARTITION BY day ORDER BY posts DESC, tag) AS INTEGER) AS rank
+FROM counted QUALIFY row_number() OVER (PARTITION BY day ORDER BY posts DESC, tag) <= 10
+"""
+
 STREAM_KEYWORD_RELAY_SQL = """
 WITH t AS (SELECT regexp_replace(lower(term), '^#', '') AS word FROM watch_terms WHERE active),
      p AS (SELECT received_at, id, id_str, coalesce(extended_tweet.full_text, text) AS chosen FROM posts)

@@ -79,14 +79,14 @@ def map_texts(
     )
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """``df`` written below the shared checkpoint folder and read back.
 
     This cuts the lineage: a lost executor costs no recomputation of what went
     before, and several readers share one computation.
     """
     path = new_run_dir(df.sparkSession, f"{name}-{uuid4().hex[:6]}")
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import _parse_datatype_string
 
 from tidings.llm.batches import stored
+from tidings.llm.skew import look_up
 
 _END = "\r\n"
 # A record ends with two line ends; the next one starts with the version.
@@ -55,11 +56,12 @@ def write_captures(pages: DataFrame, path: str, page_id: str = "page_id", url: s
         {"row": F.monotonically_increasing_id(), "digest": F.sha2(F.encode("payload", "utf-8"), 256), "bytes": F.octet_length("payload")}
     )
     # Written once, so that row numbers hold for both sides of the join below.
-    rows = stored(rows, "captures")
+    rows = stored(rows, "captures", "zstd")
     same = rows.where(F.col("bytes") >= min_revisit).groupBy("digest")
     first = same.agg(F.count("*").alias("n"), F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"))
     first = first.where("n > 1").select("digest", F.col("first.row").alias("first_row"))
-    rows = rows.join(first, "digest", "left")
+    # A payload that many pages share stays where it is.
+    rows = look_up(rows, first, "digest")
     revisit = F.col("first_row").isNotNull() & (F.col("first_row") != F.col("row"))
 
     response = _record_id("response", F.col("row"))
@@ -126,29 +128,37 @@ def _parsed(head: dict[str, str], block: bytes) -> tuple:
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the gzipped archives below ``path``.
 
-    Files are cut where a record seems to start; a payload that holds such a
-    place itself is put together again by its ``Content-Length``.
+    Files are cut where a record seems to start.  ``Content-Length`` decides: a
+    payload that holds such a place itself is put together again, and a record that
+    the text reader has left behind another one is read from there.
     """
 
     types = to_arrow_schema(_parse_datatype_string(_RECORD))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head, parts, missing = {}, [], 0
+        head, parts, missing, following = {}, [], 0, _NEXT.encode()
         for batch in batches:
             rows = []
             for piece in batch.column(0).to_pylist():
-                if missing > 0:
-                    piece = _NEXT.encode() + piece
-                else:
-                    raw, _, piece = piece.partition(_GAP.encode())
-                    head, parts = _headers(raw), []
-                    missing = int(head.get("content-length", 0))
-                parts.append(piece[:missing] if len(piece) > missing else piece)
-                missing -= len(parts[-1])
-                if not missing:
+                if missing:
+                    piece = following + piece
+                while True:
+                    if not missing:
+                        raw, _, piece = piece.partition(_GAP.encode())
+                        head, parts = _headers(raw), []
+                        missing = int(head.get("content-length", 0))
+                    parts.append(piece[:missing])
+                    piece, missing = piece[missing:], missing - len(parts[-1])
+                    if missing:
+                        break
                     rows.append(_parsed(head, b"".join(parts)))
+                    if not piece.startswith(following):
+                        break
+                    piece = piece.removeprefix(following)
             columns = zip(*rows, strict=True) if rows else [[] for _ in types]
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, types, strict=True)], schema=types)
+        if missing:
+            raise ValueError(f"an archive ends {missing} bytes before its last record does")
 
     lines = spark.read.option("lineSep", _NEXT).text(path).select(F.col("value").cast("binary").alias("value"))
     return lines.mapInArrow(parse, _RECORD)

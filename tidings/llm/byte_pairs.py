@@ -15,7 +15,7 @@ import unicodedata
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -30,7 +30,7 @@ from tidings.llm.batches import map_texts
 # The word pattern that byte-level tokenizer files leave to the library.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 WHITE_SPACE = "\t-\r \u0085   -     　"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 _SPECIAL = " \n"  # no word begins so and goes on with letters
 
 
@@ -235,8 +235,11 @@ def encoder_for(tokenizer: str) -> PairEncoder:
     return PairEncoder(tokenizer)
 
 
-def encode_texts(docs: DataFrame, tokenizer: str, keep: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
-    """``keep`` columns and the ``token_ids`` of every whole text.
+def encode_texts(
+    docs: DataFrame, tokenizer: str, keep: Sequence[str] = ("doc_id",), text: str = "text", decoded: str | None = None
+) -> DataFrame:
+    """``keep`` columns and the ``token_ids`` of every whole text; with ``decoded``, also
+    a column of that name with the text that the ids stand for.
 
     ``tokenizer`` is the content of a BPE tokenizer file.  No special tokens are
     added; a null text reads as an empty one and has no tokens.
@@ -247,11 +250,15 @@ def encode_texts(docs: DataFrame, tokenizer: str, keep: Sequence[str] = ("doc_id
 
         def encode(texts: list[str]) -> list[pa.Array]:
             ids, ends = encoder.encode(texts)
-            return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))]
+            columns: list = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))]
+            if decoded:
+                columns.append([encoder.decode(ids[a:b].tolist()) for a, b in pairwise(ends)])
+            return columns
 
         return encode
 
-    return map_texts(docs, text, keep, "token_ids array<int>", make, block_chars=10_000_000)
+    fields = f"token_ids array<int>, `{decoded}` string" if decoded else "token_ids array<int>"
+    return map_texts(docs, text, keep, fields, make, block_chars=3_000_000)
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str, ids: str = "token_ids", name: str = "decoded") -> DataFrame:

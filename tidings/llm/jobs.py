@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.llm.batches import stored
-from tidings.llm.byte_pairs import decode_ids, encode_texts
+from tidings.llm.byte_pairs import encode_texts
 from tidings.llm.hard_negatives import mine_hard_negatives
 from tidings.llm.near_duplicates import near_duplicates
 from tidings.llm.neighbours import nearest_neighbours
@@ -34,7 +34,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text, per document."""
     tokenizer = tokenizer_file("byte_bpe_50k.json")
-    decoded = decode_ids(encode_texts(read_table(spark, data_dir, "documents"), tokenizer), tokenizer)
+    decoded = encode_texts(read_table(spark, data_dir, "documents"), tokenizer, decoded="decoded")
     return decoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

@@ -28,6 +28,7 @@ SHAPES = ("<repeat>", "<lower>", "<title>", "<upper>", "<digits>", "<mixed>", "<
 REPEAT, LOWER, TITLE, UPPER, DIGITS, MIXED, MARKS, EMPTY = range(len(SHAPES))
 DIMENSIONS = 64
 WINDOW = 2
+SLICE = 50_000  # tokens whose contexts are held at once
 
 
 def shape(token: str) -> int:
@@ -75,17 +76,21 @@ def context_sums(sequences: list[np.ndarray], index: np.ndarray) -> np.ndarray:
     gap = np.full(WINDOW, -1, np.int32)
     ids = np.concatenate([part for s in sequences for part in (s, gap)])
     padded = np.vstack([index, np.zeros((1, index.shape[1]), np.float32)])  # row -1: a gap
-    around = np.zeros((len(ids), index.shape[1]), np.float32)
-    for step in range(1, WINDOW + 1):
-        around[:-step] += padded[ids[step:]]
-        around[step:] += padded[ids[:-step]]
-    order = np.argsort(ids, kind="stable")
-    ordered = ids[order]
-    starts = np.flatnonzero(np.diff(ordered, prepend=-2))
-    sums = np.add.reduceat(around[order], starts)
     out = np.zeros_like(index)
-    real = ordered[starts] >= 0
-    out[ordered[starts][real]] = sums[real]
+    for start in range(0, len(ids), SLICE):
+        own = ids[start : start + SLICE]
+        around = np.zeros((len(own), index.shape[1]), np.float32)
+        for step in range(1, WINDOW + 1):
+            after = ids[start + step : start + len(own) + step]
+            around[: len(after)] += padded[after]
+            before = ids[max(start - step, 0) : max(start + len(own) - step, 0)]
+            around[len(own) - len(before) :] += padded[before]
+        order = np.argsort(own, kind="stable")
+        ordered = own[order]
+        starts = np.flatnonzero(np.diff(ordered, prepend=-2))
+        sums = np.add.reduceat(around[order], starts)
+        real = ordered[starts] >= 0
+        out[ordered[starts][real]] += sums[real]
     return out
 
 

@@ -126,7 +126,8 @@ def neighbour_graph(nodes: DataFrame, parts: int, size: int, rounds: int, seed:
     # First lists: runs of nodes sorted by two random directions.
     first = None
     for turn in range(2):
-        run = nodes.repartitionByRange(parts, _projected("code", F.lit(seed + turn))).mapInArrow(within, _EDGE)
+        placed = nodes.withColumn("place", _projected("code", F.lit(seed + turn)))
+        run = placed.repartitionByRange(parts, "place").sortWithinPartitions("place").mapInArrow(within, _EDGE)
         first = run if first is None else first.union(run)
     graph = _keep_best(first, parts, size)
 

@@ -16,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -32,7 +33,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "named")
 
-# Parts of names and how strongly they say that a value is secret.
+# Words of names and how strongly they say that a value is secret.
 SENSITIVE = {
     "password": 1.0,
     "passwd": 1.0,
@@ -70,6 +71,8 @@ _PAIR = re.compile(
     re.VERBOSE | re.ASCII,
 )
 _SEPARATOR = re.compile(r"[=:]")
+# Unquoted values that are ordinary text: words, also joined ones, and links without a login.
+_ORDINARY = re.compile(r"(?:https?://[^\s@]*|[A-Za-z]?[a-z]+(?:[-_./][A-Za-z]?[a-z]+)*|[A-Z]+)[.!?]*", re.ASCII)
 
 
 class Span(NamedTuple):
@@ -94,9 +97,15 @@ def known_patterns(text: str) -> list[Span]:
 @lru_cache(10_000)
 def sensitivity(name: str) -> float:
     """How strongly a name says that its value is secret, 0 to 1."""
-    plain = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name).lower().replace("-", "_").replace(".", "_")
-    joined = plain.replace("_", "")
-    return max((weight for part, weight in SENSITIVE.items() if part in plain or part.replace("_", "") in joined), default=0.0)
+    words = re.findall("[a-z]+", re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name).lower())
+    runs = words + [a + b for a, b in pairwise(words)]
+    return max((weight for part, weight in SENSITIVE.items() for run in runs if _says(run, part.replace("_", ""))), default=0.0)
+
+
+def _says(run: str, part: str) -> bool:
+    """Whole words count, in singular or plural; long ones also at the end of a word."""
+    run = run if run == part else run.removesuffix("s")
+    return run == part or len(part) >= 6 and run.endswith(part)
 
 
 def randomness(literal: str) -> float:
@@ -120,7 +129,7 @@ def named_literals(text: str) -> list[Span]:
         value = match[group]
         if group == 5 and value in held:
             where = held[value]
-        elif value:
+        elif value and not (group == 5 and _ORDINARY.fullmatch(value)):
             where = match.span(group)
         else:
             continue

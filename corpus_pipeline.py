@@ -21,8 +21,20 @@ from tidings.llm.secrets import scan_secrets
 from tidings.sources.tables import read_table
 
 
+def _apart(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` under plain column names, and these by their own names, so that no column
+    clashes with those that an operator adds."""
+    names = {c: f"c{i}" for i, c in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
+def _back(docs: DataFrame, names: dict[str, str]) -> DataFrame:
+    return docs.select(*[F.col(plain).alias(c) for c, plain in names.items()])
+
+
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the fixed limits and are no outliers of their group."""
+    """Documents that pass the fixed limits and are no outliers of their group.  Null and
+    empty texts have too few words and go; repeated rows are judged alike."""
     return judge_quality(docs).where("kept").select("row.*")
 
 
@@ -30,29 +42,38 @@ def pass_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """Documents that the classifier calls good.
 
     It learns from the labelled rows of the whole table, since the stage before
-    has removed most of the bad ones here.
+    has removed most of the bad ones here.  Null texts are scored like empty ones, and
+    repeated rows alike.
     """
     model = fit_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    row = docs.select("text", F.struct("*").alias("row"))
-    return score_quality(row, model, keep=["row"]).where("score >= 0.5").select("row.*")
+    rows, names = _apart(docs)
+    return _back(score_quality(rows, model, keep=rows.columns, text=names["text"]).where("score >= 0.5"), names)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group, by shingles of five words; those
-    without words stay."""
-    return near_duplicates(docs, keep=docs.columns, words=5).where("first_of_group").select(*docs.columns)
+    without words stay, and of repeated rows one does."""
+    rows, names = _apart(docs)
+    grouped = near_duplicates(rows, keep=rows.columns, id_col=names["doc_id"], text=names["text"], words=5)
+    return _back(grouped.where("first_of_group"), names)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with secrets in the text replaced by a mark."""
-    others = [c for c in docs.columns if c not in ("text", "n_chars")]
-    clean = scan_secrets(docs.withColumn("was_null", F.col("text").isNull()), keep=[*others, "was_null"])
-    text = F.when(~F.col("was_null"), F.col("redacted"))
-    return clean.select(*others, text.alias("text"), F.char_length(text).cast("long").alias("n_chars")).select(*docs.columns)
+    """All rows, with secrets in the text replaced by a mark and ``n_chars`` counted
+    again.  Null texts stay null, with a null count."""
+    rows, names = _apart(docs)
+    text = names["text"]
+    others = [c for c in rows.columns if c != text]
+    clean = scan_secrets(rows.withColumn("was_null", F.col(text).isNull()), keep=[*others, "was_null"], text=text)
+    clean = clean.withColumn(text, F.when(~F.col("was_null"), F.col("redacted")))
+    if "n_chars" in names:
+        clean = clean.withColumn(names["n_chars"], F.char_length(text).cast("long"))
+    return _back(clean, names)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token sequences of at most 2,048 ids; none crosses a document."""
+    """Token sequences of at most 2,048 ids; none crosses a document.  A null or empty
+    text is one end mark, and each of repeated rows is packed."""
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 

@@ -12,13 +12,14 @@ from .oracle import assert_same_rows
 
 CASES = [
     (P.extract_feed_fields, P.EXTRACT_FEED_FIELDS_SQL),
+    (P.feed_health_report, P.FEED_HEALTH_REPORT_SQL),
     (P.quarantined_feed_records, P.QUARANTINE_BAD_FEED_RECORDS_SQL),
     (P.feed_long_form_lines, P.EXPLODE_FEED_LINES_SQL),
     (lambda s, d: P.accepted_feed_lines(read_table(s, d, "feed_messages")), P.RELAY_FEED_TO_LINES_SQL),
 ]
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=["fields", "quarantine", "lines", "relay"])
+@pytest.mark.parametrize("job,sql", CASES, ids=["fields", "health", "quarantine", "lines", "relay"])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_matches_equivalent_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
@@ -102,3 +103,18 @@ def test_quarantine_and_accepted_partition_input(spark, odd):
     v = S.relay_verdict(table)
     assert v.count() == table.count()
     assert v.where(F.col("reason").isNull()).count() + P.quarantined_feed_records(spark, odd).count() == table.count()
+
+
+def test_silences_run_over_hours_and_days(spark):
+    import datetime as dt
+
+    at = lambda text: dt.datetime.fromisoformat(text)
+    # Made-up arrivals: a repeat, a silence past midnight, equal silences, and a last message.
+    times = ["2026-03-01T10:00:00", "2026-03-01T10:00:00", "2026-03-01T10:00:01.5", "2026-03-03T09:00:00", "2026-03-03T09:30:00", "2026-03-03T10:00:00", "2026-03-04T00:00:00"]
+    df = spark.createDataFrame([(at(t), "{cut") for t in times], "received_at timestamp, payload string")
+    found = {str(r.day): (r.messages, r.rejected, r.longest_silence, r.silence_start) for r in P.feed_health(df).collect()}
+    assert found == {
+        "2026-03-01": (3, 3, 169_198.5, at("2026-03-01T10:00:01.5")),
+        "2026-03-03": (3, 3, 50_400.0, at("2026-03-03T10:00:00")),
+        "2026-03-04": (1, 1, None, None),
+    }

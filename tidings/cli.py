@@ -56,6 +56,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "extract_feed_fields": feed.extract_feed_fields,
         "quarantined_feed_records": feed.quarantined_feed_records,
         "feed_long_form_lines": feed.feed_long_form_lines,
+        "feed_health_report": feed.feed_health_report,
         "long_form_posts": posts.long_form_posts,
         "post_text_with_fallback": posts.post_text_with_fallback,
         "frame_posts_as_lines": posts.frame_posts_as_lines,

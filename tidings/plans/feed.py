@@ -3,7 +3,7 @@ quarantine of bad messages, long-form lines, and the batch form of the relay."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidings.sources import feed
@@ -37,6 +37,41 @@ def feed_long_form_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("received_at", "id", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
+def feed_health(messages: DataFrame) -> DataFrame:
+    """``day, messages, rejected, longest_silence, silence_start`` per UTC day.
+
+    A silence runs from one arrival to the next later one and belongs to the day on
+    which it begins; after the last arrival there is none.  The next arrival is looked
+    for within the hour, then among the first arrivals of later hours, so no task sees
+    all messages: the table of hours grows with the calendar alone.
+    """
+    day = lambda micros: F.date_from_unix_date(F.floor(micros / 86_400_000_000).cast("int"))
+    verdict = feed.relay_verdict(messages).select(day(F.unix_micros("received_at")).alias("day"), "reason")
+    counts = verdict.groupBy("day").agg(F.count("*").alias("messages"), F.count("reason").alias("rejected"))
+
+    arrivals = messages.select(F.unix_micros("received_at").alias("at")).distinct()
+    arrivals = arrivals.withColumn("hour", F.floor(F.col("at") / 3_600_000_000))
+    hours = arrivals.groupBy("hour").agg(F.min("at").alias("first"))
+    hours = hours.select("hour", F.lead("first").over(Window.orderBy("hour")).alias("later"))
+    following = F.lead("at").over(Window.partitionBy("hour").orderBy("at"))
+    silences = arrivals.withColumn("following", following).join(hours, "hour")
+    length = (F.coalesce("following", "later") - F.col("at")).alias("length")
+    silences = silences.select(day(F.col("at")).alias("day"), length, "at").where(F.col("length").isNotNull())
+    longest = silences.groupBy("day").agg(F.max(F.struct("length", (-F.col("at")).alias("before"))).alias("longest"))
+    return counts.join(longest, "day", "left").select(
+        "day",
+        "messages",
+        "rejected",
+        (F.col("longest.length") / 1_000_000).alias("longest_silence"),
+        F.timestamp_micros(-F.col("longest.before")).alias("silence_start"),
+    )
+
+
+def feed_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the feed delivered each day, what the relay rejected, and the longest silence."""
+    return feed_health(read_table(spark, data_dir, "feed_messages"))
+
+
 # Equivalent SQL (DuckDB).  A payload counts as JSON when DuckDB validates it and
 # its top level is an object (``j`` is null otherwise, so no JSON function ever
 # sees malformed text); integers are BIGINT or UBIGINT there.
@@ -82,3 +117,12 @@ SELECT received_at, id, CAST(generate_subscripts(parts, 1) AS INTEGER) AS line_n
 FROM (SELECT received_at, id, string_split(full_text, chr(10)) AS parts
       FROM ({EXTRACT_FEED_FIELDS_SQL}) WHERE full_text IS NOT NULL)
 """
+
+FEED_HEALTH_REPORT_SQL = f"""
+WITH counts AS (SELECT CAST(received_at AS DATE) AS day, count(*) AS messages, count(reason) AS rejected FROM ({_VERDICT}) GROUP BY day),
+     gaps AS (SELECT received_at AS silence_start, (epoch_us(lead(received_at) OVER (ORDER BY received_at)) - epoch_us(received_at)) / 1e6 AS longest_silence
+              FROM (SELECT DISTINCT received_at FROM feed_messages)),
+     longest AS (SELECT CAST(silence_start AS DATE) AS day, longest_silence, silence_start FROM gaps WHERE longest_silence IS NOT NULL
+                 QUALIFY row_number() OVER (PARTITION BY CAST(silence_start AS DATE) ORDER BY longest_silence DESC, silence_start) = 1)
+SELECT day, messages, rejected, longest_silence, silence_start FROM counts LEFT JOIN longest USING (day)
+"""

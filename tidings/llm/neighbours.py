@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by inner product, with a neighbour graph.
 
 NN-descent builds the graph: every node tells the nodes around it about each
-other, and each keeps the best it has heard of, for a few rounds.  A query then
-walks the graph greedily: it looks at the neighbours of its best finds until the
-hop limit.  All steps are joins and grouped Arrow functions over blocks of
+other, and each keeps the best it has heard of, until the lists settle.  A query
+then walks the graph greedily: it looks at the neighbours of its best finds until
+none of them is new.  All steps are joins and grouped Arrow functions over blocks of
 nodes; vectors travel as one byte per component and results are rescored exactly.
 
 Equal vectors share one node, so copies neither fill the neighbour lists nor
@@ -108,9 +108,14 @@ def _projected(codes: pd.Series, seed: pd.Series) -> pd.Series:
     return pd.Series(x @ np.random.default_rng(int(seed.iloc[0])).normal(size=x.shape[1]) * scales)
 
 
-def neighbour_graph(nodes: DataFrame, parts: int, size: int, rounds: int, seed: int = 5) -> DataFrame:
+def _total(graph: DataFrame) -> float:
+    return graph.agg(F.sum(F.col("score").cast("double"))).first()[0] or 0.0
+
+
+def neighbour_graph(nodes: DataFrame, parts: int, size: int, settled: float, seed: int = 5) -> DataFrame:
     """``node, near, score``: the ``size`` nearest found for each of ``nodes``
-    (``node``, ``code``) by distance."""
+    (``node``, ``code``) by distance.  Rounds end when the summed distance of all
+    lists changes by less than the share ``settled``."""
 
     def within(batches):
         for batch in batches:
@@ -144,7 +149,8 @@ def neighbour_graph(nodes: DataFrame, parts: int, size: int, rounds: int, seed:
         node, near, score = (np.concatenate(c) for c in zip(*out, strict=True))
         return _best(_edges(node, near, score), size)
 
-    for _ in range(rounds):
+    before, total = 0.0, _total(graph)
+    while abs(total - before) > settled * abs(total):
         # Nodes around a centre: its list, and as many of those that list it.
         back = graph.select(F.col("near").alias("centre"), "node", "score")
         rank = F.row_number().over(Window.partitionBy("centre").orderBy(F.desc("score"), "node"))
@@ -154,12 +160,17 @@ def neighbour_graph(nodes: DataFrame, parts: int, size: int, rounds: int, seed:
         known = stored(nodes.join(least, "node"), "known")
         hoods = around.join(known, "node").groupBy(F.pmod(F.xxhash64("centre"), F.lit(parts)).alias("part"))
         graph = _keep_best(graph.union(hoods.applyInArrow(introduce, _EDGE)), parts, size)
+        before, total = total, _total(graph)
     return graph
 
 
-def _search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, longest: DataFrame, parts: int, hops: int, width: int) -> DataFrame:
+def _search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, longest: DataFrame, parts: int, width: int) -> DataFrame:
     """``node, near, score``: greedy walks that start at the queries' own nodes
-    and at the ``longest`` ones, which are near no other but may have large products."""
+    and at the ``longest`` ones, which are near no other but may have large products.
+
+    A query keeps its ``width`` best finds.  It sends the worst of them along, so that
+    parts return only what gets among them.  The walk ends when all kept finds of
+    all queries have been expanded."""
     part = F.pmod(F.xxhash64("near"), F.lit(parts)).alias("part")
     places = nodes.select(F.col("node").alias("near"), "code").groupBy(part)
 
@@ -178,23 +189,25 @@ def _search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, longest: Dat
             [np.einsum("ij,ij->i", codes[at[i : i + 100_000]].astype(np.float32), own[query[i : i + 100_000]]) for i in range(0, len(at), 100_000)]
         )
         # A query's own scale changes no order.
-        return _best(_edges(asked["node"].to_numpy()[query], wanted, scores * scales[at]), 2 * width)
+        scores = (scores * scales[at]).astype(np.float32)
+        better = scores >= asked["least"].to_numpy()[query]
+        return _best(_edges(asked["node"].to_numpy()[query[better]], wanted[better], scores[better]), width)
 
     found = queries.select("node", F.col("node").alias("near"), F.lit(float("inf")).cast("float").alias("score"))
-    seen = found.select("node", "near").limit(0)
-    for hop in range(hops):
-        fresh = found.join(seen, ["node", "near"], "left_anti")
-        rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "near"))
-        fresh = stored(fresh.withColumn("rank", rank).where(F.col("rank") <= width).select("node", "near"), "frontier")
-        seen = seen.union(fresh)
+    fresh = seen = found.select("node", "near")
+    starts = queries.select("node").crossJoin(F.broadcast(longest))
+    while not fresh.isEmpty():
         beyond = fresh.join(graph.select(F.col("node").alias("near"), F.col("near").alias("next")), "near")
         beyond = beyond.select("node", F.col("next").alias("near"))
-        if hop == 0:
-            beyond = beyond.union(queries.select("node").crossJoin(F.broadcast(longest)))
+        if starts is not None:
+            beyond, starts = beyond.union(starts), None
         beyond = beyond.distinct().join(found, ["node", "near"], "left_anti")
-        lists = beyond.groupBy("node", part).agg(F.collect_list("near").alias("wanted")).join(queries, "node")
+        least = found.groupBy("node").agg(F.when(F.count("*") >= width, F.min("score")).otherwise(float("-inf")).cast("float").alias("least"))
+        lists = beyond.groupBy("node", part).agg(F.collect_list("near").alias("wanted")).join(queries, "node").join(least, "node")
         scored = places.cogroup(lists.groupBy("part")).applyInArrow(score, _EDGE)
-        found = _keep_best(found.union(scored), parts, 4 * width)
+        found = _keep_best(found.union(scored), parts, width)
+        fresh = stored(found.select("node", "near").join(seen, ["node", "near"], "left_anti"), "frontier")
+        seen = seen.union(fresh)
     return found
 
 
@@ -203,9 +216,8 @@ def nearest_neighbours(
     is_query: str,
     k: int = 20,
     size: int = 64,
-    rounds: int = 3,
-    hops: int = 4,
-    width: int = 64,
+    settled: float = 0.001,
+    width: int = 128,
     id_col: str = "vec_id",
     vector: str = "embedding",
 ) -> DataFrame:
@@ -214,8 +226,9 @@ def nearest_neighbours(
 
     A query's own id is left out, equal scores order by id, and scores are those
     of the original vectors in double precision.  ``size`` neighbours are kept
-    per node in ``rounds`` of NN-descent; a query starts at its own node and
-    expands its ``width`` best new finds in each of ``hops``.  Fewer than ``k`` rows come back where there are
+    per node, in rounds of NN-descent that end when the lists change by less than the
+    share ``settled``; a query starts at its own node and expands its ``width`` best
+    finds until none is new.  Fewer than ``k`` rows come back where there are
     fewer other vectors.
     """
     rows = usable_vectors(vectors, id_col, vector)
@@ -224,12 +237,12 @@ def nearest_neighbours(
     count, longest = heads.agg(F.count("*"), F.max(length)).first()
     parts = max(1, count // _PART)
     nodes = stored(heads.select("node", _codes("v", F.lit(longest or 1.0)).alias("code")), "nodes")
-    graph = neighbour_graph(nodes, parts, size, rounds)
+    graph = neighbour_graph(nodes, parts, size, settled)
 
     queries = rows.where(is_query)
     asking = nodes.join(queries.select("node").distinct(), "node")
     far = stored(heads.orderBy(length.desc(), "node").limit(width).select(F.col("node").alias("near")), "longest")
-    found = _search(stored(asking, "queries"), nodes, graph, far, parts, hops, width)
+    found = _search(stored(asking, "queries"), nodes, graph, far, parts, max(width, 3 * k + 1))
     found = _keep_best(found, parts, 3 * k + 1)
 
     # No answer holds more than k + 1 copies of one vector.

@@ -184,6 +184,14 @@ SELECT list_filter({_TOKENS.replace("text", "ntext")}, lambda t: NOT list_contai
 FROM (SELECT {_NORM} AS ntext FROM rated_posts)
 """
 
+# The words of each post's latest delivery, taken as those of the corpus.
+POST_WORDS_SQL = f"""
+SELECT id, created_at, list_filter({_TOKENS}, lambda t: NOT list_contains({_STOPS}, lower(t))) AS words
+FROM (SELECT id, created_at, {_NORM} AS text FROM (
+    SELECT id, created_at, coalesce(extended_tweet.full_text, text) AS text FROM posts
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC) = 1))
+"""
+
 RATED_MODEL_VOCABULARY_SQL = f"""
 SELECT term, count, CAST(row_number() OVER (ORDER BY count DESC, term) - 1 AS INTEGER) AS term_index
 FROM (SELECT term, CAST(count(*) AS BIGINT) AS count

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from tidings import models
+from tidings.functions.text import normalize_text
 from tidings.operators import metrics
 from tidings.operators import posts as P
 from tidings.operators.profile import missing_value_profile
-from tidings.plans.corpus import complete_corpus
+from tidings.plans.corpus import complete_corpus, normalized_corpus
 from tidings.session import new_run_dir
 from tidings.sources.tables import read_table
 from tidings.store import save_model, saved_model
@@ -132,3 +133,21 @@ def scored_posts_to_csv(spark: SparkSession, data_dir: str, output_path: str | N
 def predicted_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored posts per predicted sentiment label."""
     return scored_posts(spark, data_dir).groupBy(models.PREDICTED_LABEL_COL).agg(F.count(F.lit(1)).alias("posts"))
+
+
+def posts_to_label(spark: SparkSession, data_dir: str, rows: int = 200) -> DataFrame:
+    """``id, text, predicted_label, margin`` of the ``rows`` posts that the saved model
+    is least sure of: those with the smallest margin between their two likeliest labels.
+
+    Posts with equal normalised texts are one candidate, under their lowest id, and
+    texts of the training corpus are left out; both before anything is scored.
+    """
+    model = sentiment_model(spark, data_dir)
+    texts = P.one_row_per_post(read_table(spark, data_dir, "posts"), {"text": P.chosen_text()}).where(F.col("text").isNotNull())
+    # Digests stand for the texts in the shuffles.
+    known = normalized_corpus(read_table(spark, data_dir, "training_posts")).select(F.sha2("text", 256).alias("digest"))
+    distinct = texts.groupBy(F.sha2(normalize_text("text"), 256).alias("digest")).agg(F.min("id").alias("id"), F.min_by("text", "id").alias("text"))
+    scored = models.scored_columns(model.transform(distinct.join(known, "digest", "left_anti").select("id", "text")), "id", "text")
+    falling = F.sort_array("probability", asc=False)
+    margin = F.get(falling, 0) - F.coalesce(F.get(falling, 1), F.lit(0.0))
+    return scored.select("id", "text", models.PREDICTED_LABEL_COL, margin.alias("margin")).orderBy("margin", "id").limit(rows)

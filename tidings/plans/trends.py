@@ -8,9 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.functions.dates import parse_feed_time
+from tidings.functions.dates import parse_feed_time, parse_post_date
+from tidings.functions.text import normalize_text, tokenize
 from tidings.operators import lexicon as lex
 from tidings.operators import posts as P
+from tidings.operators.features import remove_stop_words
+from tidings.plans.corpus import FIT_VOCABULARY_SQL, POST_WORDS_SQL, corpus_vocabulary
 from tidings.sources.tables import read_table
 
 
@@ -57,6 +60,24 @@ def delivery_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of creation: posts, their words, and how many of these the sentiment
+    model's vocabulary lacks.  Words are taken as in training; posts whose creation
+    time cannot be read share a null day."""
+    latest = P.one_row_per_post(read_table(spark, data_dir, "posts"), {"text": P.chosen_text(), "day": parse_post_date("created_at", "+0000")})
+    words = F.array_remove(remove_stop_words(tokenize(normalize_text("text"))), "")
+    # A null term stands for the post itself, so one pass counts posts and words.
+    terms = F.concat(F.array(F.lit(None).cast("string")), F.coalesce(words, F.array().cast("array<string>")))
+    counts = latest.select("day", F.explode_outer(terms).alias("term")).groupBy("day", "term").agg(F.count("*").alias("times"))
+    known = corpus_vocabulary(spark, data_dir).select("term", F.lit(True).alias("known"))
+    word = F.col("term").isNotNull()
+    total = lambda which: F.coalesce(F.sum(F.when(which, F.col("times"))), F.lit(0)).cast("long")
+    days = counts.join(known, "term", "left").groupBy("day").agg(
+        total(~word).alias("posts"), total(word).alias("tokens"), total(word & F.col("known").isNull()).alias("unknown")
+    )
+    return days.withColumn("unknown_share", F.try_divide("unknown", "tokens"))
+
+
 # Equivalent SQL (DuckDB).
 def _sql() -> tuple[str, str]:
     from tidings.plans.posts import KEYWORD_MATCH_POSTS_SQL, _LATEST, lexicon_scores_sql
@@ -91,3 +112,16 @@ GROUP BY lag_hours
 
 
 HOURLY_KEYWORD_SENTIMENT_SQL, AUTHOR_SENTIMENT_SQL, DELIVERY_LAG_PROFILE_SQL = _sql()
+
+VOCABULARY_DRIFT_SQL = f"""
+WITH words AS ({POST_WORDS_SQL}),
+     terms AS (SELECT id, unnest(words) AS term FROM words),
+     vocabulary AS (SELECT term, TRUE AS known FROM ({FIT_VOCABULARY_SQL})),
+     per_post AS (SELECT id, count(*) AS tokens, count(*) FILTER (WHERE known IS NULL) AS unknown
+                  FROM terms LEFT JOIN vocabulary USING (term) WHERE term <> '' GROUP BY id)
+SELECT CASE WHEN regexp_full_match(created_at, '(Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Z][a-z]{{2}} [0-9]{{1,2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+]0000 [0-9]{{4}}')
+            THEN CAST(try_strptime(substr(created_at, 5), '%b %d %H:%M:%S +0000 %Y') AS DATE) END AS day,
+       count(*) AS posts, CAST(coalesce(sum(tokens), 0) AS BIGINT) AS tokens, CAST(coalesce(sum(unknown), 0) AS BIGINT) AS unknown,
+       sum(unknown) / sum(tokens) AS unknown_share
+FROM words LEFT JOIN per_post USING (id) GROUP BY day
+"""

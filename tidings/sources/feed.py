@@ -97,6 +97,13 @@ def feed_fields(messages: DataFrame, payload: str = "payload", keep: tuple[str,
     return _parsed(messages, payload, keep).where(F.col("_v").isNotNull()).select(*keep, *_fields(F.col("_v")))
 
 
+def deletion_notices(messages: DataFrame, payload: str = "payload") -> DataFrame:
+    """``id``, distinct, of the posts that the feed asks to delete: whole numbers of up to
+    64 bits at ``delete.status.id`` of a valid JSON object."""
+    named = _parsed(messages, payload, ()).select(_typed(F.col("_v"), "$.delete.status.id", "BIGINT", "bigint").alias("id"))
+    return named.where(F.col("id").isNotNull()).distinct()
+
+
 def relay_verdict(messages: DataFrame, payload: str = "payload", keep: tuple[str, ...] = ("received_at",)) -> DataFrame:
     """Every message with the relay's verdict: ``*keep, payload, reason, id,
     id_str, full_text``, the id as its decimal text.  ``reason`` is null for accepted messages, else the first

@@ -169,8 +169,9 @@ def _search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, longest: Dat
     and at the ``longest`` ones, which are near no other but may have large products.
 
     A query keeps its ``width`` best finds.  It sends the worst of them along, so that
-    parts return only what gets among them.  The walk ends when all kept finds of
-    all queries have been expanded."""
+    parts return only what gets among them.  At first that bar is low, so a query
+    expands its best 4 new finds, then 16, and so on.  The walk ends when all kept
+    finds of all queries have been expanded."""
     part = F.pmod(F.xxhash64("near"), F.lit(parts)).alias("part")
     places = nodes.select(F.col("node").alias("near"), "code").groupBy(part)
 
@@ -196,6 +197,8 @@ def _search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, longest: Dat
     found = queries.select("node", F.col("node").alias("near"), F.lit(float("inf")).cast("float").alias("score"))
     fresh = seen = found.select("node", "near")
     starts = queries.select("node").crossJoin(F.broadcast(longest))
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "near"))
+    step = 1
     while not fresh.isEmpty():
         beyond = fresh.join(graph.select(F.col("node").alias("near"), F.col("near").alias("next")), "near")
         beyond = beyond.select("node", F.col("next").alias("near"))
@@ -206,7 +209,9 @@ def _search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, longest: Dat
         lists = beyond.groupBy("node", part).agg(F.collect_list("near").alias("wanted")).join(queries, "node").join(least, "node")
         scored = places.cogroup(lists.groupBy("part")).applyInArrow(score, _EDGE)
         found = _keep_best(found.union(scored), parts, width)
-        fresh = stored(found.select("node", "near").join(seen, ["node", "near"], "left_anti"), "frontier")
+        step *= 4
+        new = found.join(seen, ["node", "near"], "left_anti").withColumn("rank", rank)
+        fresh = stored(new.where(F.col("rank") <= step).select("node", "near"), "frontier")
         seen = seen.union(fresh)
     return found
 

@@ -8,20 +8,13 @@ from pyspark.sql import functions as F
 from tidings.llm.batches import stored
 
 
-def _star(links: DataFrame, large: bool) -> DataFrame:
-    """One star step: neighbours of a node move to its smallest neighbour.
+def _least(links: DataFrame) -> DataFrame:
+    """``a, low``: the smallest of the smaller neighbours of each node that has one.
 
-    The large step moves the larger neighbours, the small step the smaller ones
-    and the node itself.  Both keep the components as they are.
+    It is written before it is joined: Spark can then broadcast it while it is small,
+    and split the links of a hot node when it is not.
     """
-    both = links.union(links.select("b", "a")) if large else links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-    moved = both.join(least, "a").select("a", "b", "low")
-    if large:
-        moved = moved.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-    else:
-        moved = moved.select(F.col("b").alias("a"), F.col("low").alias("b")).union(least.select("a", F.col("low").alias("b")))
-    return moved.where("a != b").distinct()
+    return stored(links.groupBy("a").agg(F.min("b").alias("low")), "least")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -31,12 +24,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternating star steps end after about the logarithm of the longest chain;
     each is written to the checkpoint folder, so lineage stays short.
     """
-    links = stored(links.toDF("a", "b").where("a != b").distinct(), "links")
-    seen = None
+    links = links.toDF("x", "y").select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b"))
+    links = stored(links.where("a != b").distinct(), "links")
     while True:
-        links = stored(_star(_star(links, large=True), large=False), "links")
-        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.hash("a", "b").cast("long"))).first()
-        if now == seen:
-            break
-        seen = now
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
+        least = _least(links)
+        inner = least.withColumnRenamed("a", "b")
+        # Done when every node has one link, to a node that has no smaller neighbour.
+        if least.count() == links.count() and links.join(inner, "b", "left_semi").isEmpty():
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
+        # Large star: the larger neighbours of a node move to its smallest neighbour.
+        links = stored(links.join(inner, "b", "left").select("a", F.coalesce("low", "b").alias("b")), "links")
+        # Small star: so do the smaller ones, and the node itself.
+        least = _least(links)
+        moved = links.join(least, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        links = stored(moved.union(least).distinct(), "links")

@@ -259,7 +259,8 @@ def near_duplicates(
     width = 2 * ROWS
     bands = F.array(*[F.xxhash64(F.lit(k), F.substring("registers", 1 + k * width, width)) for k in range(BANDS)])
     banded = nodes.select("node", F.explode(bands).alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    # Written before it is joined, so that Spark can split the members of a hot bucket.
+    shared = stored(banded.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"), "bucket-sizes")
     members = stored(banded.join(shared, "bucket"), "buckets")
     density = stored(members.groupBy("node").agg(F.sum("members").alias("density")), "density")
     members = stored(members.join(density, "node"), "buckets")
@@ -299,7 +300,8 @@ def near_duplicates(
     placed = rows.select("row", F.col(own[id_col]).alias("id"), "set_id").join(nodes.select("set_id", "node"), "set_id")
     placed = placed.join(component, "node", "left").select("row", "id", F.coalesce("component", "node").alias("component"))
     placed = stored(placed, "grouped")
-    first = placed.groupBy("component").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"))
+    # The same for a hot component.
+    first = stored(placed.groupBy("component").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first")), "first-rows")
     placed = placed.join(first, "component").select("row", "component", F.col("first.id").alias("component_id"), F.col("first.row").alias("first_row"))
     return rows.join(placed, "row", "left").select(
         *[F.col(own[c]).alias(c) for c in keep],

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidings.llm.batches import stored
+
 _DAY = 86_400
 
 
@@ -19,7 +21,8 @@ def validity_intervals(changes: DataFrame, target: str = "target", action: str =
 
     ``action`` is ``block``, ``allow`` or ``remove``.  Of changes at the same
     time the first in that order counts.  Changes without a target or time are
-    left out.
+    left out.  Hosts and paths count in any case, so
+    an entry for ``/Offers`` covers ``/offers`` too.
     """
     # A path counts with or without its final slash; "host/" stays apart from "host" with its subdomains.
     plain = F.regexp_replace(F.lower(target), "^([^/]+/.*[^/])/+$", "$1")
@@ -63,7 +66,9 @@ def filter_urls(captures: DataFrame, changes: DataFrame, url: str = "url", fetch
         return rows.select("row", F.lit(None).cast("string").alias("matched"), F.lit(None).cast("string").alias("action"), F.lit(True).alias("kept"))
     entries = validity_intervals(changes).where(F.col("valid_from") <= F.lit(last))
     until = F.least(F.coalesce("valid_to", F.lit(last)), F.lit(last))
-    entries = entries.withColumn("bucket", F.explode(F.sequence(bucket("valid_from"), bucket(until))))
+    # Written before it is joined: Spark broadcasts a small list, so captures stay where
+    # they are, and for a large one splits the captures of a hot target such as "com".
+    entries = stored(entries.withColumn("bucket", F.explode(F.sequence(bucket("valid_from"), bucket(until)))), "list-entries")
 
     # Equal fetches are judged once; only matches move on.
     fetches = rows.select("url", "at").dropna().distinct()

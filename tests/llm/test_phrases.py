@@ -73,3 +73,24 @@ def test_trie_counts_overlapping_phrases():
     listed = [p for p in counts if 0 not in p][::3] + [(5, 6), (int(codes[0]), 7, 8)]
     trie = PhraseTrie(np.array([[*p, 0, 0][:4] for p in listed], np.uint64))
     assert trie.count(text).tolist() == [counts[p] for p in listed]
+
+
+def test_more_tries_read_the_texts_no_more_often(spark, monkeypatch):
+    readings = []
+    fold = phrases.fold_texts
+    monkeypatch.setattr(phrases, "fold_texts", lambda *a: readings.append(1) or fold(*a))
+    words = [f"w{i}" for i in range(60)]
+    rows = [(" ".join(words) + ".", "en")] * 30 + [(" ".join(words[::-1]), None)] * 31
+    df = spark.createDataFrame(rows, "text string, lang string")
+    seen = []
+    for trie_phrases in (1_000, 20):
+        monkeypatch.setattr(phrases, "TRIE_PHRASES", trie_phrases)
+        readings.clear()
+        assert found(phrases.mine_phrases(df)) == brute_force(rows)
+        seen.append(len(readings))
+    assert seen[0] == seen[1]
+
+
+def test_trie_counts_only_phrases_at_given_places():
+    trie = PhraseTrie(np.array([[1, 2, 0, 0], [1, 2, 3, 0], [2, 3, 0, 0]], np.uint64))
+    assert trie.count(np.array([1, 2, 3, 0, 1, 2, 4, 0], np.uint64), np.array([0, 4]), np.array([5, 7])).tolist() == [12, 5, 0]

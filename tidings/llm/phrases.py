@@ -6,9 +6,11 @@ are found level by level: pairs of frequent words, then longer phrases all of wh
 pairs are frequent.  What is frequent is known to tasks from a bit filter of fixed
 size, which may let a rare phrase pass but never stops a frequent one.
 
-The candidates go into double-array tries of bounded size.  Each trie is broadcast,
-all positions of a text advance through it at once, and the counts of accepting
-states are summed over all tasks.
+The candidates go into double-array tries of bounded size, dealt out by their first two
+words.  One more pass over the texts finds the longest phrase that may be frequent at
+each place.  These are summed and sent to the trie of their first two words, where all
+advance at once and count for every phrase that they pass.  However many tries there
+are, the texts are read equally often.
 """
 
 from __future__ import annotations
@@ -25,8 +27,8 @@ from tidings.llm.batches import fold_texts, stored
 from tidings.llm.tries import PhraseTrie
 
 LONGEST = 4
-# Phrases of one trie.
-TRIE_PHRASES = 500_000
+# Phrases of one trie, on average.
+TRIE_PHRASES = 50_000
 # Bits of a filter: 8 MB.
 FILTER_BITS = 1 << 26
 # Places in texts that a task gathers before it sums them up, and sums it passes on at once.
@@ -147,33 +149,74 @@ def _candidates(docs: DataFrame, words: np.ndarray, pairs: np.ndarray | None, le
     return stored(found.groupBy(*_CODES).agg(F.sum("n").alias("n")).where(F.col("n") >= least).select(*_CODES), "candidates")
 
 
-def _pair_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _phrase_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One code for each phrase, mixed from those of its words."""
     for batch in batches:
-        first, second = (np.asarray(batch[c]).view(np.uint64) for c in _CODES[:2])
-        yield pa.RecordBatch.from_arrays([pa.array(_mixed(first, second).view(np.int64))], names=["code"])
+        key, *others = (np.asarray(batch[c]).view(np.uint64) for c in _CODES)
+        for word in others:
+            key = np.where(word != 0, _mixed(key, word), key)
+        yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64))], names=["code"])
 
 
-def _trie_counts(docs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Exact counts of all candidates, one trie after another."""
-    tries = -(-candidates.count() // TRIE_PHRASES)
-    counts = candidates.withColumn("n", F.lit(0).cast("long")).limit(0)
-    for number in range(tries):
-        part = candidates.where(F.pmod(F.xxhash64(*_CODES), F.lit(tries)) == number).toArrow()
-        if not len(part):
-            continue
-        trie = docs.sparkSession.sparkContext.broadcast(PhraseTrie(np.stack([np.asarray(part[c]).view(np.uint64) for c in _CODES], 1)))
+def _longest(docs: DataFrame, pairs: np.ndarray, longer: np.ndarray) -> DataFrame:
+    """The longest phrase that may be frequent at each place, with the number of such places.
+
+    A frequent phrase starts with frequent ones only, so it is the longest one of its
+    places or the start of that.
+    """
+    filters = docs.sparkSession.sparkContext.broadcast((pairs, longer))
+
+    def find(blocks: Iterator[list[list]]) -> Iterator[list]:
+        pairs, longer = filters.value
+        gathered, size = [], 0
+        for block in blocks:
+            for lang, texts in _by_language(block):
+                # Breaks at the end, so that every place has as many words after it.
+                codes = np.append(_coded(split_words(texts), lang), np.zeros(LONGEST, np.uint64))
+                places = np.flatnonzero((codes[:-1] != 0) & (codes[1:] != 0))
+                key = _mixed(codes[places], codes[places + 1])
+                common = _passes(pairs, key)
+                places, key = places[common], key[common]
+                phrases = np.zeros((LONGEST, len(places)), np.uint64)
+                phrases[0], phrases[1] = codes[places], codes[places + 1]
+                going = np.arange(len(places))
+                for i in range(2, LONGEST):
+                    word = codes[places[going] + i]
+                    key = _mixed(key, word)
+                    common = (word != 0) & _passes(longer, key)
+                    going, key = going[common], key[common]
+                    phrases[i, going] = word[common]
+                gathered.append(phrases)
+                size += len(places)
+            if size > _PLACES:
+                yield from _summed(gathered)
+                size = 0
+        if size:
+            yield from _summed(gathered)
+
+    return fold_texts(docs, ["text", "lang"], _COUNTED, find).groupBy(*_CODES).agg(F.sum("n").alias("n"))
+
+
+def _count_in_trie(rows: pa.Table) -> pa.Table:
+    """Counts of the candidates (rows without ``n``) from the phrases found in texts."""
+    codes = np.stack([np.asarray(rows[c]).view(np.uint64) for c in _CODES], 1)
+    found = np.asarray(rows["n"].is_valid())
+    if found.all():
+        return rows.select([*_CODES, "n"]).slice(0, 0)
+    trie = PhraseTrie(codes[~found])
+    # A break after each phrase.
+    words = np.pad(codes[found], ((0, 0), (0, 1)))
+    counts = trie.count(words.ravel(), np.arange(len(words)) * words.shape[1], np.asarray(rows["n"].drop_null()))
+    return pa.table([*trie.phrases.view(np.int64).T, counts], names=[*_CODES, "n"])
 
-        def count(blocks: Iterator[list[list]], trie=trie) -> Iterator[list]:
-            total = np.zeros(len(trie.value.phrases), np.int64)
-            for block in blocks:
-                for lang, texts in _by_language(block):
-                    total += trie.value.count(_coded(split_words(texts), lang))
-            found = total > 0
-            yield [*trie.value.phrases[found].view(np.int64).T, total[found]]
 
-        summed = fold_texts(docs, ["text", "lang"], _COUNTED, count).groupBy(*_CODES).agg(F.sum("n").alias("n"))
-        counts = counts.union(stored(summed, "phrase-counts"))
-    return counts
+def _trie_counts(docs: DataFrame, candidates: DataFrame, pairs: np.ndarray) -> DataFrame:
+    """Exact counts of all candidates."""
+    longer = _filter(candidates.where("w3 != 0").mapInArrow(_phrase_codes, "code long"))
+    tries = max(1, -(-candidates.count() // TRIE_PHRASES))
+    rows = candidates.withColumn("n", F.lit(None).cast("long")).union(_longest(docs, pairs, longer))
+    rows = rows.withColumn("trie", F.pmod(F.xxhash64(*_CODES[:2]), F.lit(tries)))
+    return rows.groupBy("trie").applyInArrow(_count_in_trie, _COUNTED)
 
 
 def scored_phrases(counts: DataFrame, factor: int) -> DataFrame:
@@ -219,9 +262,9 @@ def mine_phrases(
 
     known = _filter(frequent.select("code"))
     pairs = _candidates(docs, known, None, least)
-    coded = pairs.mapInArrow(_pair_codes, "code long")
-    candidates = pairs.union(_candidates(docs, known, _filter(coded), least))
-    phrases = _trie_counts(docs, candidates).select(F.filter(F.array(*_CODES), lambda c: c != 0).alias("codes"), "n")
+    common = _filter(pairs.mapInArrow(_phrase_codes, "code long"))
+    candidates = pairs.union(_candidates(docs, known, common, least))
+    phrases = _trie_counts(docs, candidates, common).select(F.filter(F.array(*_CODES), lambda c: c != 0).alias("codes"), "n")
     phrases = stored(phrases, "phrases")
 
     scored = scored_phrases(phrases.union(frequent.select(F.array("code"), "n")), factor)

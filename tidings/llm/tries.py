@@ -55,23 +55,30 @@ class PhraseTrie:
             states = np.where((self.check[after] == states) & (states >= 0), after, -1)
         return states
 
-    def count(self, words: np.ndarray) -> np.ndarray:
+    def count(self, words: np.ndarray, starts: np.ndarray | None = None, times: np.ndarray | None = None) -> np.ndarray:
         """How often each phrase stands in a sequence of word codes; a code that the
-        trie doesn't know, such as zero, ends every phrase."""
+        trie doesn't know, such as zero, ends every phrase.
+
+        With ``starts``, only phrases that begin at these places count, each as often
+        as ``times`` says for its place.
+        """
         symbols = np.minimum(np.searchsorted(self.symbols, words), len(self.symbols) - 1)
         known = self.symbols[symbols] == words
-        places = np.flatnonzero(known)
+        if starts is None:
+            starts, times = np.arange(len(words)), np.ones(len(words), np.int64)
+        begun = known[starts]
+        places, times = starts[begun], times[begun]
         states = self.first[symbols[places]]
         counts = np.zeros(len(self.phrases), np.int64)
         for depth in range(1, self.phrases.shape[1] + 1):
             alive = states >= 0
-            places, states = places[alive], states[alive]
+            places, states, times = places[alive], states[alive], times[alive]
             ends = self.accepts[states]
-            counts += np.bincount(ends[ends >= 0], minlength=len(counts))
+            np.add.at(counts, ends[ends >= 0], times[ends >= 0])
             inside = places + depth < len(words)
-            places, states = places[inside], states[inside]
+            places, states, times = places[inside], states[inside], times[inside]
             inside = known[places + depth]
-            places, states = places[inside], states[inside]
+            places, states, times = places[inside], states[inside], times[inside]
             states = self._advance(states, symbols[places + depth])
         return counts
 

@@ -1,6 +1,11 @@
 """Hard negatives against brute force, on small made-up rows."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidings.llm import hard_negatives as hn
@@ -51,3 +56,19 @@ def test_registered_job_equals_brute_force(spark, sf0001):
     table = spark.read.parquet(f"{sf0001}/embeddings.parquet").collect()
     rows = [(r.vec_id, (r.label + (r.vec_id % 7 == 0)) % 10, np.floor(256 * np.array(r.embedding, np.float64)).astype(int).tolist()) for r in table]
     assert sorted(map(tuple, jobs.hard_negatives(spark, sf0001).collect())) == brute_force(rows, 100)
+
+
+def test_rows_are_read_in_a_fresh_interpreter():
+    # A new Python worker gets its rows as a stream and has loaded nothing else of pyarrow.
+    rows = {"id": [1, 2], "label": [0, 1], "v": [[3, 4], [5]], "means": [bytes(4)] * 2, "deviations": [bytes(4)] * 2}
+    batch, sink = pa.RecordBatch.from_pydict(rows), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as stream:
+        stream.write_batch(batch)
+    code = """
+import sys
+import pyarrow as pa
+from tidings.llm.hard_negatives import _arrays
+print(_arrays(pa.ipc.open_stream(sys.stdin.buffer).read_next_batch(), 2)[2].tolist())
+"""
+    done = subprocess.run([sys.executable, "-c", code], cwd=Path(__file__).parents[2], input=sink.getvalue().to_pybytes(), capture_output=True)
+    assert done.stdout.decode().strip() == "[[3, 4]]", done.stderr.decode()

@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,7 +93,7 @@ def _summarised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _arrays(table: pa.Table | pa.RecordBatch, length: int) -> list[np.ndarray]:
     """Ids, labels, vectors and summaries of the rows with vectors of this length."""
-    table = table.filter(pa.compute.equal(pa.compute.list_value_length(table["v"]), length))
+    table = table.filter(pc.equal(pc.list_value_length(table["v"]), length))
     ids, labels = (np.asarray(table[c], np.int64) for c in ("id", "label"))
     vectors = np.array(table["v"].to_pylist(), np.int64).reshape(-1, length)
     return [ids, labels, vectors, *(np.frombuffer(b"".join(table[c].to_pylist()), np.float32).reshape(len(ids), -1) for c in ("means", "deviations"))]

@@ -94,3 +94,11 @@ def test_more_tries_read_the_texts_no_more_often(spark, monkeypatch):
 def test_trie_counts_only_phrases_at_given_places():
     trie = PhraseTrie(np.array([[1, 2, 0, 0], [1, 2, 3, 0], [2, 3, 0, 0]], np.uint64))
     assert trie.count(np.array([1, 2, 3, 0, 1, 2, 4, 0], np.uint64), np.array([0, 4]), np.array([5, 7])).tolist() == [12, 5, 0]
+
+
+def test_phrases_are_scored_once(spark):
+    df = spark.createDataFrame([("new york state line", "en")] * 30, "text string, lang string")
+    mined = phrases.mine_phrases(df)
+    # The ranking reads stored scores and not the counts, from which it would score again.
+    assert not any("/phrases-" in f for f in mined.inputFiles())
+    assert found(mined) == brute_force([("new york state line", "en")] * 30)

@@ -222,15 +222,22 @@ def _trie_counts(docs: DataFrame, candidates: DataFrame, pairs: np.ndarray) -> D
 def scored_phrases(counts: DataFrame, factor: int) -> DataFrame:
     """``codes, a, l, r, score`` for the phrases of ``counts`` (``codes``, ``n``; single
     words included): the cut into two parts that scores lowest, then the earliest."""
-    longer = counts.where("size(codes) > 1")
-    cuts = longer.select("codes", F.col("n").alias("a"), F.explode(F.sequence(F.lit(1), F.size("codes") - 1)).alias("k"))
-    cuts = cuts.withColumns({"first": F.expr("slice(codes, 1, k)"), "rest": F.expr("slice(codes, k + 1, size(codes))")})
-    part = lambda name, column: counts.select(F.col("codes").alias(name), F.col("n").alias(column))
-    cuts = cuts.join(part("first", "l"), "first").join(part("rest", "r"), "rest")
+    # Cut k asks for the counts of its first part (k) and of the rest (-k), all in one join.
+    cuts = range(1, LONGEST)
+    part = lambda k, start, size: F.when(F.size("codes") > k, F.struct(F.slice("codes", start, size).alias("part"), F.lit(k if start == 1 else -k).alias("cut")))
+    parts = F.array(*[p for k in cuts for p in (part(k, 1, k), part(k, k + 1, LONGEST))])
+    asked = counts.where("size(codes) > 1").select("codes", F.col("n").alias("a"), F.explode(parts).alias("p")).where("p is not null")
+    asked = asked.select("codes", "a", "p.part", "p.cut", F.xxhash64("p.part").alias("key"))
+    # The hash goes first, so that sorting seldom compares whole phrases.
+    known = counts.select(F.xxhash64("codes").alias("key"), F.col("codes").alias("part"), "n")
+    answers = [F.max(F.when(F.col("cut") == s * k, F.col("n"))).alias(f"{name}{k}") for k in cuts for s, name in ((1, "l"), (-1, "r"))]
+    answered = asked.join(known, ["key", "part"]).groupBy("codes", "a").agg(*answers)
     # Whole decimals: the products may pass 64 bits.
-    score = F.expr(f"(cast({factor} as decimal(10, 0)) * cast(a as decimal(19, 0))) div (cast(l as decimal(19, 0)) + cast(r as decimal(19, 0)))")
-    lowest = cuts.groupBy("codes", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
-    return lowest.select("codes", "a", "cut.l", "cut.r", "cut.score")
+    score = f"(cast({factor} as decimal(10, 0)) * cast(a as decimal(19, 0))) div (cast(l{{0}} as decimal(19, 0)) + cast(r{{0}} as decimal(19, 0)))"
+    scores = [F.struct(F.expr(score.format(k)).alias("score"), F.lit(k).alias("k"), F.col(f"l{k}").alias("l"), F.col(f"r{k}").alias("r")) for k in cuts]
+    lowest = F.least(*[F.when(s["score"].isNotNull(), s) for s in scores])
+    scored = answered.select("codes", "a", lowest.alias("cut")).where("cut is not null")
+    return scored.select("codes", "a", "cut.l", "cut.r", "cut.score")
 
 
 def _within_longer(phrases: DataFrame) -> DataFrame:
@@ -271,9 +278,17 @@ def mine_phrases(
     scored = scored.join(_within_longer(phrases), "codes", "left")
     scored = scored.where(F.col("longer").isNull() | (100 * F.col("longer") < percent * F.col("a"))).drop("longer")
 
-    spelled = scored.select("codes", F.posexplode("codes").alias("i", "code")).join(frequent.select("code", "word", "lang"), "code")
-    spelled = spelled.groupBy("codes").agg(F.array_sort(F.collect_list(F.struct("i", "word"))).alias("words"), F.min("lang").alias("lang"))
-    spelled = spelled.select("codes", "lang", F.array_join("words.word", " ").alias("phrase"))
+    first = frequent.select(F.col("code").alias("first"), "lang")
+    scored = stored(scored.withColumn("first", F.get("codes", 0)).join(first, "first").drop("first"), "scored-phrases")
+
+    # Only phrases that may rank are spelled out: all down to the last place, equal ones included.
+    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
+    last = scored.select("lang", "score", "a", F.row_number().over(order).alias("rank")).where(F.col("rank") <= top)
+    last = last.groupBy("lang").agg(F.min(F.struct("score", "a")).alias("last"))
+    scored = scored.join(last, "lang").where(F.struct("score", "a") >= F.col("last")).drop("last")
+    spelled = scored.select("codes", F.posexplode("codes").alias("i", "code")).join(frequent.select("code", "word"), "code")
+    spelled = spelled.groupBy("codes").agg(F.array_sort(F.collect_list(F.struct("i", "word"))).alias("words"))
+    spelled = spelled.select("codes", F.array_join("words.word", " ").alias("phrase"))
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = scored.join(spelled, "codes").withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)

@@ -116,3 +116,15 @@ def test_unseen_validation_label_is_an_error(spark, sf001, trained):
     # Known labels score normally.
     ok = sentiment.labelled_scores(model, rows.withColumn("str_target", F.lit("Positive")))
     assert metrics.confusion_counts(ok, "str_target", models.PREDICTED_LABEL_COL).count() == 1
+
+
+def test_training_rows_have_no_more_partitions_than_cores(spark):
+    # Texts made up for this test.
+    rows = [(f"word{i % 7} other{i % 3}", "a" if i % 2 else "b") for i in range(300)]
+    cores = spark.sparkContext.defaultParallelism
+    corpus = spark.createDataFrame(rows, "text string, kind string").repartition(5 * cores)
+    training = models.prepare_training(corpus, "kind")
+    try:
+        assert training.rows.rdd.getNumPartitions() == cores and training.rows.count() == 300
+    finally:
+        training.release()

@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 
 from tidings.functions.text import NORMALIZE_TEXT_SQL
 from tidings.operators import features as feat
+from tidings.session import training_partitions
 
 LABEL_INDEX_COL = "label"
 PREDICTED_LABEL_COL = "predicted_label"
@@ -160,15 +161,23 @@ def prepare_training(
             label_stages.append(
                 StringIndexerModel.from_labels(labels, inputCol=label_col, outputCol=LABEL_INDEX_COL, handleInvalid="error")
             )
-        counted = PipelineModel(label_stages + _count_stages(vocabulary)).transform(tokenized)
+        # Handing over a vocabulary takes longer than many a pass over the rows, so it is done once.
+        counting = _count_stages(vocabulary)
+        counted = PipelineModel(label_stages + counting).transform(tokenized)
         if not string_labels:
             counted = counted.withColumn(LABEL_INDEX_COL, F.col(label_col).cast("double"))
-        # The fit passes over the features once per iteration.
-        training = counted.select(*keep, label_col, "attributes", LABEL_INDEX_COL).persist(StorageLevel.MEMORY_AND_DISK)
+        # The fit passes over the features once per iteration, and each time every
+        # partition adds a gradient as long as the vocabulary to be shipped and merged.
+        partitions = training_partitions(corpus.sparkSession, tokenized.count())
+        training = (
+            counted.select(*keep, label_col, "attributes", LABEL_INDEX_COL)
+            .coalesce(partitions)
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
         training.count()
     finally:
         tokenized.unpersist()
-    stages = [front[0], *label_stages, *front[1:], *_count_stages(vocabulary)]
+    stages = [front[0], *label_stages, *front[1:], *counting]
     return TrainingSet(stages, training, labels)
 
 
